@@ -29,3 +29,16 @@ def table_path(base: str, name: str) -> str:
 def load_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Scan one warehouse table."""
     return spark.read.parquet(table_path(base, name))
+
+
+class Warehouse:
+    """Lazy access to the warehouse tables under one base folder: ``wh.voters``."""
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.base = base
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        return load_table(self.spark, self.base, name)
