@@ -35,7 +35,7 @@ SEND_TIME_FORMATS = [
 
 def _one(c: Column, name: str) -> Column:
     guard, pattern = DATE_FORMATS[name]
-    d = F.try_to_date(c, F.lit(pattern))
+    d = F.try_to_date(c, pattern)
     if name == "M/d/yy":
         # two-digit years 69-99 are 19xx, 00-68 are 20xx
         d = F.when(F.year(d) >= 2069, F.add_months(d, -1200)).otherwise(d)
