@@ -45,22 +45,51 @@ def match_keys(voters: DataFrame, statuses=("ACTIVE", "INACTIVE")) -> DataFrame:
     )
 
 
+# A block (last name, date) with more rows than this on either side is a hot block.
+HOT_BLOCK_ROWS = 50_000
+# Hot blocks are spread over this many tasks.
+SALT_BUCKETS = 64
+
+
 def _side(keys: DataFrame, s: str, cols: list[str]) -> DataFrame:
     return keys.select(*[F.col(c).alias(f"{c}_{s}") for c in cols])
 
 
-def _pairs(keys: DataFrame, b_date: str, cols: list[str]) -> DataFrame:
-    """Self-join on last name and a's birth date = b's ``b_date``; counties differ; id a < id b."""
+def hot_blocks(a_keys: DataFrame, b_keys: DataFrame, threshold: int = HOT_BLOCK_ROWS) -> DataFrame:
+    """Blocking keys holding more than ``threshold`` rows on either side of a pair join.
+
+    At most (rows of a + rows of b) / threshold keys qualify, so the result is small by
+    construction and is broadcast to both sides.
+    """
+    def big(df: DataFrame) -> DataFrame:
+        return df.groupBy("_last", "_date").count().filter(F.col("count") > threshold).select("_last", "_date")
+
+    return big(a_keys).union(big(b_keys)).distinct().withColumn("_hot", F.lit(True))
+
+
+def _pairs(keys: DataFrame, b_date: str, cols: list[str], threshold: int = HOT_BLOCK_ROWS,
+           buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Self-join on last name and a's birth date = b's ``b_date``; counties differ; id a < id b.
+
+    Rows of hot blocks are salted: a's rows go to one of ``buckets`` buckets and b's rows are
+    copied to every bucket, so the pairs of one large block are formed by many tasks.
+    """
     a = _side(keys.filter(F.col("date_of_birth").isNotNull()), "a", cols + ["date_of_birth"])
     b_cols = cols + [c for c in ("date_of_birth", b_date) if c not in cols]
     b = _side(keys.filter(F.col(b_date).isNotNull()), "b", list(dict.fromkeys(b_cols)))
-    cond = [
-        F.col("last_name_clean_a") == F.col("last_name_clean_b"),
-        F.col("date_of_birth_a") == F.col(f"{b_date}_b"),
-        F.col("county_fips_a") != F.col("county_fips_b"),
-        F.col("voter_id_a") < F.col("voter_id_b"),
-    ]
-    return a.join(b, cond, "inner")
+    a = a.withColumns({"_last": F.col("last_name_clean_a"), "_date": F.col("date_of_birth_a")})
+    b = b.withColumns({"_last": F.col("last_name_clean_b"), "_date": F.col(f"{b_date}_b")})
+    hot = F.broadcast(hot_blocks(a.select("_last", "_date"), b.select("_last", "_date"), threshold))
+    a = a.join(hot, ["_last", "_date"], "left").withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("voter_id_a"), F.lit(buckets))).otherwise(F.lit(0))
+    ).drop("_hot")
+    b = b.join(hot, ["_last", "_date"], "left").withColumn(
+        "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0))))
+    ).drop("_hot")
+    j = a.join(b, ["_last", "_date", "_salt"], "inner")
+    return j.filter(
+        (F.col("county_fips_a") != F.col("county_fips_b")) & (F.col("voter_id_a") < F.col("voter_id_b"))
+    ).drop("_last", "_date", "_salt")
 
 
 _BASE = ["voter_id", "county_fips", "last_name_clean"]

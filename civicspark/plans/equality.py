@@ -16,6 +16,11 @@ def population_equality(spark: SparkSession, base: str) -> DataFrame:
     return ops.population_deviation(ops.parse_population(Warehouse(spark, base).plan_populations))
 
 
+def population_flagged_districts(spark: SparkSession, base: str) -> DataFrame:
+    """Districts more than 5% away from their plan's ideal population."""
+    return population_equality(spark, base).filter(F.col("flagged"))
+
+
 def population_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per plan: district count, ideal, largest and total deviation, and flagged count."""
     return ops.population_summary(population_equality(spark, base))
@@ -56,3 +61,4 @@ SELECT plan_id, count(*) AS districts, any_value(ideal_population) AS ideal_popu
        max(deviation_pct) - min(deviation_pct) AS overall_range,
        count(*) FILTER (WHERE flagged) AS flagged
 FROM dev GROUP BY plan_id"""
+POPULATION_FLAGGED_DISTRICTS_SQL = _DEV_CTE + "SELECT * FROM dev WHERE flagged"

@@ -31,3 +31,25 @@ def test_trigram_similarity(spark, a, b, expected):
         assert got == pytest.approx(expected)
     else:
         assert 0 < got < 1
+
+
+def test_salted_hot_blocks_keep_every_pair(spark):
+    from civicspark.operators import linkage as ops
+
+    # made-up voters for the test: one block of 40 people sharing a placeholder birth date
+    rows = [(i, f"0{i % 3}001", "SMITH", f"N{i}", "1900-01-01", "ACTIVE") for i in range(40)]
+    rows += [(100, "01001", "JONES", "ANN", "1980-03-04", "ACTIVE"), (101, "02001", "JONES", "ANNA", "1980-04-03", "ACTIVE")]
+    voters = spark.createDataFrame(rows, "voter_id long, county_fips string, last_name string, first_name string, "
+                                         "dob string, registration_status string").selectExpr(
+        "voter_id", "county_fips", "last_name", "first_name", "CAST(dob AS DATE) AS date_of_birth",
+        "DATE '2020-01-01' AS registration_date", "registration_status")
+    keys = ops.match_keys(voters)
+    plain = ops._pairs(keys, "date_of_birth", ops._BASE, threshold=10**9)
+    salted = ops._pairs(keys, "date_of_birth", ops._BASE, threshold=5, buckets=7)
+    want = sum(1 for i in range(40) for j in range(i + 1, 40) if i % 3 != j % 3)
+    assert plain.count() == salted.count() == want
+    assert salted.select("voter_id_a", "voter_id_b").distinct().count() == want
+    tr = ops._pairs(keys, "dob_transposed", ops._BASE, threshold=1, buckets=3)
+    got = {(r["voter_id_a"], r["voter_id_b"]) for r in tr.collect()}
+    # 1900-01-01 swapped is itself, so the placeholder block pairs again
+    assert (100, 101) in got and len(got) == want + 1
