@@ -17,12 +17,14 @@ def party_totals(spark: SparkSession, base: str) -> DataFrame:
 
 def two_party_margin(spark: SparkSession, base: str) -> DataFrame:
     """DEM and REP side by side per precinct and year, with shares and the DEM margin."""
-    return ops.two_party_margin(party_totals(spark, base))
+    wh = Warehouse(spark, base)
+    return ops.margins_by_year(wh.election_results, wh.precincts, wh.districts)
 
 
 def compare_cycles(spark: SparkSession, base: str) -> DataFrame:
     """Every precinct with both 2020 and 2024 margins: shift, winners and swing category."""
-    return ops.compare_cycles(two_party_margin(spark, base)).select(
+    wh = Warehouse(spark, base)
+    return ops.compare_cycles(wh.election_results, wh.precincts, wh.districts).select(
         "precinct_id", "margin_2020", "margin_2024", "margin_shift", "winner_2020", "winner_2024",
         "swing_category", "total_votes_2020", "total_votes_2024",
     )
