@@ -9,9 +9,11 @@ then the sum over pairs of x-overlapping edges, one from each region, of
     sigma_e * sigma_f * integral over the shared x-range of (min(y_e(x), y_f(x)) - y0)+ dx
 
 where y0 is the lowest y of the precinct. This is exact for concave, holed and multi-part
-shapes and is a join plus a sum: edges are bucketed into vertical slabs (x bins), joined on
-the slab, and each pair integrates only over its part of the slab, so a pair spanning
-several slabs is counted once in total.
+shapes and is a join plus a sum. Candidate precinct/district pairs come first from
+overlapping bounding boxes (a grid-cell equi-join and a distinct); edges are then bucketed
+into vertical slabs (x bins) and joined on (district, slab), so a precinct edge meets only
+nearby edges of its candidate districts. Each edge pair integrates only over its part of
+the slab, so a pair spanning several slabs is counted once in total.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from ..functions.geometry import (
 from ..functions.numeric import round_even
 
 SLAB_WIDTH = 5000.0
+CANDIDATE_CELL = 20000.0
 MIN_PIECE_SQM = 1.0
 NOISE_SQM = 1e-6
 
@@ -104,22 +107,59 @@ def _positive_part_integral(a: Column, b: Column, ga: Column, gb: Column) -> Col
     return F.when((ga >= 0) & (gb >= 0), both).when((ga <= 0) & (gb <= 0), F.lit(0.0)).otherwise(tri)
 
 
+def _bbox(layer: DataFrame, key: str) -> DataFrame:
+    pts = F.flatten(F.flatten(F.col("geometry")["parts"]))
+    return layer.filter(~is_empty(F.col("geometry"))).select(
+        F.col(key).alias(key),
+        F.array_min(F.transform(pts, lambda v: v["x"])).alias("_bx0"),
+        F.array_max(F.transform(pts, lambda v: v["x"])).alias("_bx1"),
+        F.array_min(F.transform(pts, lambda v: v["y"])).alias("_by0"),
+        F.array_max(F.transform(pts, lambda v: v["y"])).alias("_by1"),
+    )
+
+
+def _cells(box: DataFrame, size: float) -> DataFrame:
+    def rng(lo, hi):
+        return F.sequence(F.floor(F.col(lo) / size).cast("long"), F.floor(F.col(hi) / size).cast("long"))
+
+    return box.withColumn("_cx", F.explode(rng("_bx0", "_bx1"))).withColumn("_cy", F.explode(rng("_by0", "_by1")))
+
+
+def candidate_pairs(precincts: DataFrame, districts: DataFrame, cell: float) -> DataFrame:
+    """Precinct and district pairs whose bounding boxes overlap, found by joining the grid
+    cells each box touches (an equi-join, then one distinct)."""
+    pb = _bbox(precincts, "_p")
+    db = _bbox(districts, "_d")
+    pc = _cells(pb, cell).select("_p", "_cx", "_cy", *[F.col(c).alias(f"p{c}") for c in ("_bx0", "_bx1", "_by0", "_by1")])
+    dc = _cells(db, cell).select("_d", "_cx", "_cy", *[F.col(c).alias(f"d{c}") for c in ("_bx0", "_bx1", "_by0", "_by1")])
+    j = pc.join(dc, ["_cx", "_cy"]).filter(
+        (F.col("p_bx0") < F.col("d_bx1")) & (F.col("d_bx0") < F.col("p_bx1"))
+        & (F.col("p_by0") < F.col("d_by1")) & (F.col("d_by0") < F.col("p_by1"))
+    )
+    return j.select("_p", "_d").distinct()
+
+
 def overlay_areas(precincts: DataFrame, districts: DataFrame, precinct_key: str = "geoid20",
-                  district_key: str = "district", slab_width: float = SLAB_WIDTH) -> DataFrame:
+                  district_key: str = "district", slab_width: float = SLAB_WIDTH,
+                  cell: float = CANDIDATE_CELL) -> DataFrame:
     """Area shared by every precinct and district whose covered regions overlap (square
-    metres). Both layers must be in the same planar system."""
-    pg = F.col("geometry")
-    p_low = precincts.filter(~is_empty(pg)).select(
-        F.col(precinct_key).alias("_p"),
-        F.array_min(F.transform(F.flatten(F.flatten(pg["parts"])), lambda v: v["y"])).alias("_y0"),
-    )
-    pe = _slabs(edges(precincts.withColumnRenamed(precinct_key, "_p"), "_p"), slab_width).join(p_low, "_p")
-    de = _slabs(edges(districts.withColumnRenamed(district_key, "_d"), "_d"), slab_width)
-    p = pe.select("_p", "_slab", "_y0", *[F.col(c).alias(f"f_{c}") for c in ("x1", "y1", "x2", "y2", "sigma",
-                                                                             "xmin", "xmax")])
+    metres). Both layers must be in the same planar system.
+
+    Candidate pairs come from overlapping bounding boxes; each precinct edge then meets only
+    the edges of its candidate districts that lie in the same vertical slab.
+    """
+    p_layer = precincts.withColumnRenamed(precinct_key, "_p")
+    d_layer = districts.withColumnRenamed(district_key, "_d")
+    cand = candidate_pairs(p_layer, d_layer, cell)
+    p_low = _bbox(p_layer, "_p").select("_p", F.col("_by0").alias("_y0"))
+    pe = edges(p_layer, "_p").join(p_low, "_p").join(cand, "_p")
+    pe = _slabs(pe, slab_width)
+    de = _slabs(edges(d_layer, "_d"), slab_width)
+    p = pe.select("_p", "_d", "_slab", "_y0", *[F.col(c).alias(f"f_{c}") for c in ("x1", "y1", "x2", "y2", "sigma",
+                                                                                    "xmin", "xmax")])
     d = de.select("_d", "_slab", *[F.col(c).alias(f"e_{c}") for c in ("x1", "y1", "x2", "y2", "sigma", "xmin",
                                                                       "xmax", "ymax")])
-    j = p.join(d, "_slab").filter(F.col("e_ymax") > F.col("_y0"))
+    j = p.join(d, ["_d", "_slab"]).filter(F.col("e_ymax") > F.col("_y0"))
     a = F.greatest(F.col("f_xmin"), F.col("e_xmin"), F.col("_slab") * slab_width)
     b = F.least(F.col("f_xmax"), F.col("e_xmax"), (F.col("_slab") + 1) * slab_width)
     j = j.withColumns({"_a": a, "_b": b}).filter(F.col("_a") < F.col("_b"))
