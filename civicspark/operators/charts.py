@@ -145,8 +145,7 @@ def stats_of_year(stats: DataFrame, year: int = 2024) -> DataFrame:
 
 
 def _with_total(df: DataFrame) -> DataFrame:
-    total = df.agg(F.count(F.lit(1)).alias("_total")).withColumn("_k", F.lit(1))
-    return df.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k").drop("_k")
+    return df.withColumn("_total", F.lit(df.count()))
 
 
 def assign_quartiles(df: DataFrame, col: str, key: str = "precinct_id", k: int = 4,

@@ -230,17 +230,16 @@ def crosswalk(shares: DataFrame, precinct_key: str = "geoid20") -> DataFrame:
 
 
 def crosswalk_summary(xw: DataFrame, precinct_key: str = "geoid20") -> DataFrame:
-    """Precincts, whole and split, split share, districts and rows, in one row."""
-    per = xw.groupBy(precinct_key).agg(F.max(F.col("is_split").cast("int")).alias("_split"),
-                                       F.count(F.lit(1)).alias("_rows"))
-    p = per.agg(
-        F.count(F.lit(1)).alias("total_precincts"),
-        F.count_if(F.col("_split") == 0).alias("whole_precincts"),
-        F.count_if(F.col("_split") == 1).alias("split_precincts"),
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("rows"),
+    """Precincts, whole and split, split share, districts and rows, in one aggregation."""
+    p = F.col(precinct_key)
+    g = xw.agg(
+        F.count_distinct(p).alias("total_precincts"),
+        F.count_distinct(F.when(~F.col("is_split"), p)).alias("whole_precincts"),
+        F.count_distinct(F.when(F.col("is_split"), p)).alias("split_precincts"),
+        F.count_distinct("district").alias("districts"),
+        F.count(F.lit(1)).alias("rows"),
     )
-    d = xw.agg(F.count_distinct("district").alias("districts"))
-    return p.withColumn("_k", F.lit(1)).join(d.withColumn("_k", F.lit(1)), "_k").select(
+    return g.select(
         "total_precincts", "whole_precincts", "split_precincts",
         F.when(F.col("total_precincts") > 0, F.col("split_precincts") / F.col("total_precincts"))
         .otherwise(F.lit(0.0)).alias("split_share"),
