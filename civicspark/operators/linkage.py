@@ -3,9 +3,10 @@
 Candidate pairs come from equi-joins on blocking keys (cleaned last name plus birth date, or
 plus the day/month-swapped birth date), with the county and id tests as residual filters, so
 no pair outside a block is ever formed. Block sizes follow the data: a placeholder birth date
-with a common surname makes one large block, which adaptive execution splits across tasks
-(skew-join handling) rather than capping. Trigram sets are built once per voter, before the
-join, not once per pair.
+with a common surname makes one large block. Blocks above a row threshold are salted (one
+side spread over buckets, the other copied to each bucket), so their pairs are formed by many
+tasks; every pair is kept. Trigram sets are built only for the pairs that reach the
+similarity test, after the blocking join.
 
 Because every fuzzy pair also shares last name and birth date, the preference EXACT over
 TRANSPOSED over FUZZY is applied by construction: one join labels exact pairs and one join
@@ -112,11 +113,15 @@ def transposed_pairs(keys: DataFrame) -> DataFrame:
 
 
 def fuzzy_pairs(keys: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Exact-key pairs with different first names whose trigram similarity exceeds ``threshold``."""
-    k = keys.withColumn("grams", trigrams(F.col("first_name_clean")))
-    p = _pairs(k, "date_of_birth", _BASE + ["first_name_clean", "grams"])
+    """Exact-key pairs with different first names whose trigram similarity exceeds ``threshold``.
+
+    Trigram sets are built on the candidate pairs only (after the blocking join and the
+    first-name test), which are far fewer than the voters.
+    """
+    p = _pairs(keys, "date_of_birth", _BASE + ["first_name_clean"])
     p = p.filter(F.col("first_name_clean_a") != F.col("first_name_clean_b")).withColumn(
-        "similarity", trigram_similarity(F.col("grams_a"), F.col("grams_b"))
+        "similarity",
+        trigram_similarity(trigrams(F.col("first_name_clean_a")), trigrams(F.col("first_name_clean_b"))),
     )
     return p.filter(F.col("similarity") > threshold).select(
         "voter_id_a", "voter_id_b", F.col("first_name_clean_a").alias("first_name_a"),
