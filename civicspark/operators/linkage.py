@@ -15,7 +15,7 @@ finds transposed pairs whose birth dates differ. No global de-duplication shuffl
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.similarity import trigram_similarity, trigrams
@@ -130,6 +130,40 @@ def fuzzy_pairs(keys: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
 
 
+def all_candidate_pairs(keys: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Exact, transposed and fuzzy candidates tagged with their match type, one row per
+    candidate (a pair may appear under several types)."""
+    cols = _BASE + ["first_name_clean", "registration_date", "registration_status"]
+    exact = _pairs(keys, "date_of_birth", cols)
+    transposed = _pairs(keys, "dob_transposed", cols)
+    fuzzy = exact.filter(F.col("first_name_clean_a") != F.col("first_name_clean_b")).filter(
+        trigram_similarity(trigrams(F.col("first_name_clean_a")), trigrams(F.col("first_name_clean_b"))) > threshold
+    )
+    return (
+        _review_columns(exact, EXACT)
+        .unionByName(_review_columns(transposed, TRANSPOSED))
+        .unionByName(_review_columns(fuzzy, FUZZY))
+    )
+
+
+def best_match_per_pair(candidates: DataFrame) -> DataFrame:
+    """One row per pair: the most preferred match type (EXACT, TRANSPOSED, FUZZY)."""
+    levels = F.array(*[F.lit(x) for x in MATCH_ORDER])
+    w = Window.partitionBy("voter_id_a", "voter_id_b").orderBy(F.array_position(levels, F.col("match_type")))
+    return candidates.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1).drop("_n")
+
+
+def _review_columns(pairs: DataFrame, match_type: str) -> DataFrame:
+    return pairs.select(
+        F.lit(match_type).alias("match_type"), F.col("last_name_clean_a").alias("last_name"),
+        F.col("date_of_birth_a").alias("dob"), "voter_id_a", F.col("county_fips_a").alias("county_a"),
+        F.col("first_name_clean_a").alias("first_name_a"), F.col("registration_date_a").alias("reg_date_a"),
+        F.col("registration_status_a").alias("status_a"), "voter_id_b", F.col("county_fips_b").alias("county_b"),
+        F.col("first_name_clean_b").alias("first_name_b"), F.col("registration_date_b").alias("reg_date_b"),
+        F.col("registration_status_b").alias("status_b"),
+    )
+
+
 def suggest_suppression(pairs: DataFrame) -> DataFrame:
     """Which registration of a pair to suppress.
 
@@ -150,18 +184,8 @@ def duplicate_registrations(voters: DataFrame) -> DataFrame:
     """Review list of possible double registrations with match type and suggested suppression."""
     keys = match_keys(voters).filter(F.col("date_of_birth").isNotNull())
     cols = _BASE + ["first_name_clean", "registration_date", "registration_status"]
-    def review_columns(pairs: DataFrame, match_type: str) -> DataFrame:
-        return pairs.select(
-            F.lit(match_type).alias("match_type"), F.col("last_name_clean_a").alias("last_name"),
-            F.col("date_of_birth_a").alias("dob"), "voter_id_a", F.col("county_fips_a").alias("county_a"),
-            F.col("first_name_clean_a").alias("first_name_a"), F.col("registration_date_a").alias("reg_date_a"),
-            F.col("registration_status_a").alias("status_a"), "voter_id_b", F.col("county_fips_b").alias("county_b"),
-            F.col("first_name_clean_b").alias("first_name_b"), F.col("registration_date_b").alias("reg_date_b"),
-            F.col("registration_status_b").alias("status_b"),
-        )
-
-    exact = review_columns(_pairs(keys, "date_of_birth", cols), EXACT)
-    transposed = review_columns(
+    exact = _review_columns(_pairs(keys, "date_of_birth", cols), EXACT)
+    transposed = _review_columns(
         _pairs(keys, "dob_transposed", cols).filter(F.col("date_of_birth_a") != F.col("date_of_birth_b")), TRANSPOSED
     )
     out = exact.unionByName(transposed)
