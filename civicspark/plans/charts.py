@@ -220,3 +220,18 @@ SELECT f.precinct_id, d.district_name, p.county_fips AS county, f.dem_margin_202
        s.turnout_rate_2024, s.pct_college_plus
 FROM f LEFT JOIN s ON f.precinct_id = s.precinct_id LEFT JOIN precincts p ON f.precinct_id = p.precinct_id
 LEFT JOIN districts d ON p.district_id = d.district_id"""
+
+
+def election_chart_data(spark: SparkSession, base: str, kind: str) -> DataFrame:
+    """The table behind one election chart: ``vote_share``, ``turnout_trend``, ``flips``,
+    ``quartiles`` or ``registrations``."""
+    jobs = {
+        "vote_share": district_vote_share,
+        "turnout_trend": turnout_band,
+        "flips": top_swings,
+        "quartiles": quartile_box_stats,
+        "registrations": cumulative_registrations,
+    }
+    if kind not in jobs:
+        raise ValueError(f"unknown chart {kind!r}; choose one of {', '.join(jobs)}")
+    return jobs[kind](spark, base)

@@ -142,3 +142,20 @@ SELECT 'precinct_shapes' AS layer, geometry.kind AS kind, geometry.srid AS srid,
 FROM precinct_shapes GROUP BY ALL
 UNION ALL
 SELECT 'district_shapes', geometry.kind, geometry.srid, count(*) FROM district_shapes GROUP BY ALL"""
+
+
+def _num_text(v: str) -> str:
+    return f"regexp_replace(CAST({v} AS VARCHAR), '\\.0$', '')"
+
+
+_RING_TEXT = "'(' || array_to_string([" + _num_text("v.x") + " || ' ' || " + _num_text("v.y") + " FOR v IN ring], ', ') || ')'"
+_PART_TEXT = "'(' || array_to_string([" + _RING_TEXT + " FOR ring IN part], ', ') || ')'"
+
+GEOMETRY_WKT_SQL = f"""
+SELECT geoid20, CASE
+  WHEN geometry IS NULL OR len(flatten(flatten(geometry.parts))) = 0 THEN NULL
+  WHEN geometry.kind = 'MultiPolygon'
+    THEN 'MULTIPOLYGON (' || array_to_string([{_PART_TEXT} FOR part IN geometry.parts], ', ') || ')'
+  ELSE 'POLYGON ' || [{_PART_TEXT} FOR part IN geometry.parts][1]
+  END AS geometry_wkt
+FROM precinct_shapes"""

@@ -29,3 +29,8 @@ def test_summary_laws(spark):
     assert s["total_deviation"] == pytest.approx(0.05)
     assert s["overall_range"] == pytest.approx(0.10)
     assert s["flagged"] == 0
+
+
+def test_turnout_demographics_matches_sql(spark, sf01, odd):
+    assert assert_matches(census.turnout_demographics(spark, sf01), census.TURNOUT_DEMOGRAPHICS_SQL, sf01) > 0
+    assert_matches(census.turnout_demographics(spark, odd), census.TURNOUT_DEMOGRAPHICS_SQL, odd)

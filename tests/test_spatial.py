@@ -143,3 +143,9 @@ def test_crosswalk_shares_and_summary(spark, sf01):
         assert sum(r["pct_of_precinct"] for r in rs) <= 1.0 + 1e-5
     s = spatial.crosswalk_summary(spark, sf01).first()
     assert s["rows"] == len(rows) and s["total_precincts"] == len(per)
+
+
+@pytest.mark.parametrize("job,sql", [(spatial.geometry_wkt, spatial.GEOMETRY_WKT_SQL)])
+def test_wkt_matches_sql(spark, sf01, odd, job, sql):
+    assert assert_matches(job(spark, sf01), sql, sf01) > 0
+    assert_matches(job(spark, odd), sql, odd)
