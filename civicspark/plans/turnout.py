@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import registration
 from ..operators import turnout as ops
 from ..sources.tables import Warehouse
 from .sql import exact_pct
@@ -58,6 +59,23 @@ def flagged_precinct_counts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def precinct_turnout_change(spark: SparkSession, base: str) -> DataFrame:
+    """General-election turnout of 2020 and 2024 per precinct and district, and the change."""
+    return ops.precinct_turnout_change(_precinct_and_district(spark, base)[0])
+
+
+def party_registration_share(spark: SparkSession, base: str) -> DataFrame:
+    """Active voters per district and party and the party's share of the district."""
+    wh = Warehouse(spark, base)
+    return registration.party_registration_share(wh.voters, wh.districts)
+
+
+def ballots_outside_home_precinct(spark: SparkSession, base: str) -> DataFrame:
+    """Ballots recorded in a precinct other than the voter's own, per district and election."""
+    wh = Warehouse(spark, base)
+    return registration.ballots_outside_home_precinct(wh.ballots, wh.voters, wh.districts)
+
+
 def turnout_report(spark: SparkSession, base: str) -> DataFrame:
     """District turnout of 2024 with the prior-cycle change and the number of lagging precincts."""
     wh = Warehouse(spark, base)
@@ -122,3 +140,36 @@ SELECT pc.district_id, pc.district_name, pc.district_type, pc.election_year, pc.
        CAST(cnt.flagged_precincts AS BIGINT) AS flagged_precincts
 FROM pc JOIN cnt ON pc.district_id = cnt.district_id AND pc.election_type = cnt.election_type
 WHERE pc.election_year = 2024"""
+
+PRECINCT_TURNOUT_CHANGE_SQL = _BASE_CTES + """
+SELECT precinct_id, district_id, district_name,
+       max(turnout_pct) FILTER (WHERE election_year = 2020) AS turnout_2020,
+       max(turnout_pct) FILTER (WHERE election_year = 2024) AS turnout_2024,
+       round(max(turnout_pct) FILTER (WHERE election_year = 2024) - max(turnout_pct) FILTER (WHERE election_year = 2020), 2)
+         AS change_pts
+FROM pt WHERE election_type = 'GENERAL' AND election_year IN (2020, 2024)
+GROUP BY precinct_id, district_id, district_name
+HAVING count(*) FILTER (WHERE election_year = 2020) > 0 AND count(*) FILTER (WHERE election_year = 2024) > 0"""
+
+PARTY_REGISTRATION_SHARE_SQL = """
+WITH c AS (
+  SELECT district_id, party_affiliation, count(*) AS voters FROM voters WHERE registration_status = 'ACTIVE'
+  GROUP BY district_id, party_affiliation
+), t AS (SELECT *, sum(voters) OVER (PARTITION BY district_id) AS district_voters FROM c)
+SELECT t.district_id, d.district_name, d.district_type, t.party_affiliation, t.voters,
+       CAST(t.district_voters AS BIGINT) AS district_voters, """ + exact_pct("t.voters", "t.district_voters") + """ AS share_pct
+FROM t JOIN districts d ON t.district_id = d.district_id"""
+
+BALLOTS_OUTSIDE_HOME_PRECINCT_SQL = """
+WITH j AS (
+  SELECT v.district_id, b.election_year, b.election_type, b.precinct_id, v.precinct_id AS home
+  FROM ballots b JOIN voters v ON b.voter_id = v.voter_id
+), g AS (
+  SELECT district_id, election_year, election_type, count(*) AS ballots,
+         count(*) FILTER (WHERE precinct_id IS NOT NULL AND precinct_id <> home) AS elsewhere,
+         count(*) FILTER (WHERE precinct_id IS NULL) AS no_precinct
+  FROM j GROUP BY district_id, election_year, election_type
+)
+SELECT g.district_id, d.district_name, g.election_year, g.election_type, g.ballots, g.elsewhere, g.no_precinct,
+       """ + exact_pct("g.elsewhere", "g.ballots") + """ AS elsewhere_pct
+FROM g JOIN districts d ON g.district_id = d.district_id"""

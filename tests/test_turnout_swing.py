@@ -12,6 +12,9 @@ CASES = [
     (turnout.low_turnout_precincts, turnout.LOW_TURNOUT_PRECINCTS_SQL),
     (turnout.flagged_precinct_counts, turnout.FLAGGED_PRECINCT_COUNTS_SQL),
     (turnout.turnout_report, turnout.TURNOUT_REPORT_SQL),
+    (turnout.precinct_turnout_change, turnout.PRECINCT_TURNOUT_CHANGE_SQL),
+    (turnout.party_registration_share, turnout.PARTY_REGISTRATION_SHARE_SQL),
+    (turnout.ballots_outside_home_precinct, turnout.BALLOTS_OUTSIDE_HOME_PRECINCT_SQL),
     (swing.party_totals, swing.PARTY_TOTALS_SQL),
     (swing.two_party_margin, swing.TWO_PARTY_MARGIN_SQL),
     (swing.compare_cycles, swing.COMPARE_CYCLES_SQL),
