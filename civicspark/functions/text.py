@@ -23,16 +23,11 @@ def title_case(c: Column) -> Column:
     """Capitalise the first letter of every letter run and lower-case the rest.
 
     A run restarts after any non-letter, so ``o'brien-smith 3rd`` gives ``O'Brien-Smith 3Rd``.
+    Every non-letter is followed by a marker and a space, the built-in ``initcap`` (which
+    capitalises after spaces) does the casing, and the markers are removed again.
     """
-    runs = F.regexp_extract_all(c, F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    cased = F.transform(
-        runs,
-        lambda r: F.when(
-            r.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substr(r, F.lit(1), F.lit(1))), F.lower(F.substr(r, F.lit(2)))),
-        ).otherwise(r),
-    )
-    return F.when(c.isNotNull(), F.array_join(cased, ""))
+    marked = F.regexp_replace(c, r"(\P{L})", "$1\u0001 ")
+    return F.replace(F.initcap(marked), F.lit("\u0001 "), F.lit(""))
 
 
 def na_to_null(c: Column, tokens: list[str] | None = None) -> Column:
