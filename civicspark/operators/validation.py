@@ -62,3 +62,9 @@ def drop_invalid(df: DataFrame, required: list[str], ranges: dict[str, tuple[flo
     for c, (lo, hi) in (ranges or {}).items():
         df = df.filter(F.col(c).between(lo, hi))
     return df
+
+
+def order_report(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Final multi-key order with nulls last; a key written ``-name`` sorts descending."""
+    cols = [F.col(k[1:]).desc_nulls_last() if k.startswith("-") else F.col(k).asc_nulls_last() for k in keys]
+    return df.orderBy(*cols)

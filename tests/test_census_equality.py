@@ -34,3 +34,17 @@ def test_summary_laws(spark):
 def test_turnout_demographics_matches_sql(spark, sf01, odd):
     assert assert_matches(census.turnout_demographics(spark, sf01), census.TURNOUT_DEMOGRAPHICS_SQL, sf01) > 0
     assert_matches(census.turnout_demographics(spark, odd), census.TURNOUT_DEMOGRAPHICS_SQL, odd)
+
+
+def test_sentinels_pass_through_unless_nulled(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from civicspark.operators import census as ops
+    from civicspark.sources.tables import Warehouse
+
+    acs = Warehouse(spark, sf01).acs_responses
+    raw = ops.acs_table(acs, "tract")
+    clean = ops.acs_table(acs, "tract", null_sentinels=True)
+    assert raw.filter(F.col("median_household_income") <= -666666666).count() > 0
+    assert clean.filter(F.col("median_household_income") <= -666666666).count() == 0
+    assert raw.count() == clean.count()

@@ -99,3 +99,13 @@ def test_distribution_functions():
     assert stats.t_quantile(0.975, 10) == pytest.approx(2.228138851986, abs=1e-9)
     assert stats.t_two_sided_p(2.228138851986, 10) == pytest.approx(0.05, abs=1e-9)
     assert stats.normal_quantile(0.975) == pytest.approx(1.959963984540054, abs=1e-9)
+
+
+def test_wald_limits_bracket_the_estimate(spark, sf01):
+    from civicspark.operators import models as ops
+
+    d, years = models._design(spark, sf01)
+    fit = ops.fit_logit(d, "high_turnout", ops.BASE_FEATURES + years)
+    rows = ops.logit_table(spark, fit, "high_turnout", ci="wald").collect()
+    for r in rows:
+        assert r["or_low"] < r["odds_ratio"] < r["or_high"]

@@ -26,3 +26,25 @@ CASES = [
 def test_matches_sql(spark, sf01, odd, job, sql):
     assert assert_matches(job(spark, sf01), sql, sf01) > 0
     assert_matches(job(spark, odd), sql, odd)
+
+
+def test_missing_party_as_zero(spark):
+    from civicspark.operators import swing as ops
+
+    # made-up results: precinct 1 has no REP row in 2020, so its 2020 margin is null by default
+    res = spark.createDataFrame(
+        [(1, 2020, "GENERAL", "DEM", 10), (1, 2024, "GENERAL", "DEM", 5), (1, 2024, "GENERAL", "REP", 5)],
+        "precinct_id long, election_year int, election_type string, party string, votes long")
+    pre = spark.createDataFrame([(1, "P1", 7)], "precinct_id long, precinct_name string, district_id int")
+    dis = spark.createDataFrame([(7, "D7")], "district_id int, district_name string")
+    default = ops.compare_cycles(res, pre, dis).first()
+    assert default["margin_2020"] is None and default["winner_2020"] == "REP"
+    zero = ops.compare_cycles(res, pre, dis, missing_as_zero=True).first()
+    assert zero["margin_2020"] == 100.0 and zero["winner_2020"] == "DEM" and zero["margin_2024"] == 0.0
+
+
+def test_order_report(spark):
+    from civicspark.operators.validation import order_report
+
+    df = spark.createDataFrame([(1, None), (2, 5), (3, 7)], "id int, v int")
+    assert [r["id"] for r in order_report(df, ["-v", "id"]).collect()] == [3, 2, 1]
