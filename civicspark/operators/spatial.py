@@ -14,6 +14,13 @@ overlapping bounding boxes (a grid-cell equi-join and a distinct); edges are the
 into vertical slabs (x bins) and joined on (district, slab), so a precinct edge meets only
 nearby edges of its candidate districts. Each edge pair integrates only over its part of
 the slab, so a pair spanning several slabs is counted once in total.
+
+Cost: per (district, slab) key the join forms (precinct edges in the slab) x (district edges
+in the slab reaching above the precinct's lowest point). District edges far above a
+precinct are still needed, since they carry the district's coverage. For realistic maps
+this is millions of cheap pair evaluations per key, generated and summed inside one stage
+(the partial sum runs before the shuffle by precinct and district), so nothing large is
+shuffled; ``slab_width`` trades edge copies against pairs per key.
 """
 
 from __future__ import annotations

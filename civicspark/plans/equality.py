@@ -26,14 +26,14 @@ def population_summary(spark: SparkSession, base: str) -> DataFrame:
     return ops.population_summary(population_equality(spark, base))
 
 
-def write_equality_report(spark: SparkSession, base: str, out: str) -> dict[str, str]:
+def write_equality_report(spark: SparkSession, base: str, out: str, mode: str = "errorifexists") -> dict[str, str]:
     """Write the deviations, the flagged subset and the per-plan summary under ``out``."""
     dev = population_equality(spark, base)
     paths = {k: os.path.join(out, k) for k in ("deviations", "flagged", "summary")}
-    dev.write.mode("overwrite").parquet(paths["deviations"])
+    dev.write.mode(mode).parquet(paths["deviations"])
     written = spark.read.parquet(paths["deviations"])
-    written.filter(F.col("flagged")).write.mode("overwrite").parquet(paths["flagged"])
-    ops.population_summary(written).write.mode("overwrite").parquet(paths["summary"])
+    written.filter(F.col("flagged")).write.mode(mode).parquet(paths["flagged"])
+    ops.population_summary(written).write.mode(mode).parquet(paths["summary"])
     return paths
 
 

@@ -38,9 +38,9 @@ def duplicate_pairs_by_county(spark: SparkSession, base: str) -> DataFrame:
     return ops.pairs_by_county(duplicate_registrations(spark, base))
 
 
-def write_review_list(spark: SparkSession, base: str, out: str) -> str:
+def write_review_list(spark: SparkSession, base: str, out: str, mode: str = "errorifexists") -> str:
     """Write the review list as a Parquet table at ``out``; the voters table is left untouched."""
-    duplicate_registrations(spark, base).write.mode("overwrite").parquet(out)
+    duplicate_registrations(spark, base).write.mode(mode).parquet(out)
     return out
 
 

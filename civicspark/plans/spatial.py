@@ -54,9 +54,9 @@ def layer_to_table(spark: SparkSession, base: str, keep_geometry: bool = True) -
     )
 
 
-def write_layer_table(spark: SparkSession, base: str, out: str) -> str:
+def write_layer_table(spark: SparkSession, base: str, out: str, mode: str = "errorifexists") -> str:
     """Write the flattened precinct layer (no geometry struct) as Parquet at ``out``."""
-    layer_to_table(spark, base).write.mode("overwrite").parquet(out)
+    layer_to_table(spark, base).write.mode(mode).parquet(out)
     return out
 
 
@@ -92,9 +92,9 @@ def build_crosswalk(spark: SparkSession, base: str) -> DataFrame:
     return xw
 
 
-def write_crosswalk(spark: SparkSession, base: str, out: str) -> str:
+def write_crosswalk(spark: SparkSession, base: str, out: str, mode: str = "errorifexists") -> str:
     """Write the crosswalk table as Parquet at ``out``."""
-    build_crosswalk(spark, base).write.mode("overwrite").parquet(out)
+    build_crosswalk(spark, base).write.mode(mode).parquet(out)
     return out
 
 
