@@ -5,9 +5,13 @@ reads the newest committed snapshot, unions the cleaned batch and keeps the newe
 registration per voter with the same rule as the cleaner; the result is written as the
 next version. A snapshot is visible only once Spark's output commit has moved its files
 into place, so a stopped job leaves the previous version current and re-running the batch
-is safe (a half-written ``version=<n>`` folder of the table's own layout is replaced). The rule is a total order per voter, so the merged table does not depend on how
-rows were split into batches or in which order the batches came, and re-merging a batch
-changes nothing.
+is safe (a half-written ``version=<n>`` folder of the table's own layout is replaced). The
+rule is a total order per voter, so the merged table does not depend on how rows were split
+into batches or in which order the batches came, and re-merging a batch changes nothing.
+
+Each merge rewrites the whole table. That is the price of a plain Parquet folder; a table
+format with row-level MERGE (rewriting only the files a batch touches) is the natural home
+of this job on a large cluster, with the same merge rule.
 """
 
 from __future__ import annotations
