@@ -10,17 +10,12 @@ then the sum over pairs of x-overlapping edges, one from each region, of
 
 where y0 is the lowest y of the precinct. This is exact for concave, holed and multi-part
 shapes and is a join plus a sum. Candidate precinct/district pairs come first from
-overlapping bounding boxes (a grid-cell equi-join and a distinct); edges are then bucketed
-into vertical slabs (x bins) and joined on (district, slab), so a precinct edge meets only
-nearby edges of its candidate districts. Each edge pair integrates only over its part of
-the slab, so a pair spanning several slabs is counted once in total.
-
-Cost: per (district, slab) key the join forms (precinct edges in the slab) x (district edges
-in the slab reaching above the precinct's lowest point). District edges far above a
-precinct are still needed, since they carry the district's coverage. For realistic maps
-this is millions of cheap pair evaluations per key, generated and summed inside one stage
-(the partial sum runs before the shuffle by precinct and district), so nothing large is
-shuffled; ``slab_width`` trades edge copies against pairs per key.
+overlapping bounding boxes (a grid-cell equi-join and a distinct). Each candidate
+district's rings are then clipped to the precinct's box (Sutherland-Hodgman against a
+rectangle, exact in area for concave rings): district boundary far above the precinct
+becomes a segment along the box top, which carries the same coverage. The edge pairs of a
+candidate pair are therefore local, about (precinct edges) x (district edges inside the
+box), and are generated and summed per pair without any wider fan-out.
 """
 
 from __future__ import annotations
@@ -33,7 +28,6 @@ from ..functions.geometry import (
 )
 from ..functions.numeric import round_even
 
-SLAB_WIDTH = 5000.0
 CANDIDATE_CELL = 20000.0
 MIN_PIECE_SQM = 1.0
 NOISE_SQM = 1e-6
@@ -68,39 +62,96 @@ def layer_profile(layer: DataFrame, name: str, geom: str = "geometry") -> DataFr
     )
 
 
-def edges(layer: DataFrame, key: str, geom: str = "geometry") -> DataFrame:
-    """One row per non-vertical boundary edge: key, endpoints, sigma and x/y ranges.
-
-    Rings are re-oriented logically (shells counter-clockwise, holes clockwise) by the sign
-    of their area, so input orientation does not matter.
-    """
+def rings(layer: DataFrame, key: str, geom: str = "geometry") -> DataFrame:
+    """One row per ring: key, ring array ``_v`` and ``_orient`` (+1 when the ring already
+    has the orientation of its role: shells counter-clockwise, holes clockwise)."""
     g = F.col(geom)
     parts = layer.filter(~is_empty(g)).select(key, F.posexplode(g["parts"]).alias("_part", "_rings"))
-    rings = parts.select(key, F.posexplode("_rings").alias("_ring", "_v"))
-    rings = rings.withColumn("_area", ring_signed_area(F.col("_v"))).filter(F.col("_area") != 0)
+    r = parts.select(key, F.posexplode("_rings").alias("_ring", "_v"))
+    r = r.withColumn("_area", ring_signed_area(F.col("_v"))).filter(F.col("_area") != 0)
     role = F.when(F.col("_ring") == 0, F.lit(1)).otherwise(F.lit(-1))
-    orient = F.when(F.col("_area") > 0, F.lit(1)).otherwise(F.lit(-1)) * role
-    pairs = rings.select(
-        key, orient.alias("_orient"),
-        F.explode(F.arrays_zip(F.slice("_v", 1, F.size("_v") - 1).alias("a"),
-                               F.slice("_v", 2, F.size("_v") - 1).alias("b"))).alias("_e"),
-    )
+    return r.withColumn("_orient", F.when(F.col("_area") > 0, F.lit(1)).otherwise(F.lit(-1)) * role).drop("_area")
+
+
+def ring_edges(r: DataFrame, keys: list[str], ring: str = "_v") -> DataFrame:
+    """One row per non-vertical edge of each ring: keys, endpoints, sigma and ranges."""
+    zipped = _let(F.col(ring), lambda v: F.arrays_zip(F.slice(v, 1, F.size(v) - 1).alias("a"),
+                                                      F.slice(v, 2, F.size(v) - 1).alias("b")))
+    pairs = r.select(*keys, "_orient", F.explode(zipped).alias("_e"))
     e = pairs.select(
-        key, F.col("_e.a.x").alias("x1"), F.col("_e.a.y").alias("y1"), F.col("_e.b.x").alias("x2"),
+        *keys, F.col("_e.a.x").alias("x1"), F.col("_e.a.y").alias("y1"), F.col("_e.b.x").alias("x2"),
         F.col("_e.b.y").alias("y2"), "_orient",
     ).filter(F.col("x1") != F.col("x2"))
     return e.select(
-        key, "x1", "y1", "x2", "y2",
+        *keys, "x1", "y1", "x2", "y2",
         (-F.signum(F.col("x2") - F.col("x1")) * F.col("_orient")).cast("int").alias("sigma"),
         F.least("x1", "x2").alias("xmin"), F.greatest("x1", "x2").alias("xmax"),
         F.least("y1", "y2").alias("ymin"), F.greatest("y1", "y2").alias("ymax"),
     )
 
 
-def _slabs(e: DataFrame, width: float) -> DataFrame:
-    lo = F.floor(F.col("xmin") / width).cast("long")
-    hi = F.floor(F.col("xmax") / width).cast("long")
-    return e.withColumn("_slab", F.explode(F.sequence(lo, hi)))
+def edges(layer: DataFrame, key: str, geom: str = "geometry") -> DataFrame:
+    """One row per non-vertical boundary edge: key, endpoints, sigma and x/y ranges.
+
+    Rings are re-oriented logically (shells counter-clockwise, holes clockwise) by the sign
+    of their area, so input orientation does not matter.
+    """
+    return ring_edges(rings(layer, key, geom), [key])
+
+
+def _let(value: Column, body) -> Column:
+    """``body(v)`` with ``value`` bound once to the lambda variable ``v``: the value's
+    expression is not repeated however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _clip_stage(ring: Column, inside, cut) -> Column:
+    """One Sutherland-Hodgman pass of an open ring against one half-plane."""
+    def clip(pts):
+        n = F.size(pts)
+        empty = F.filter(pts, lambda p: F.lit(False))
+
+        def step(i):
+            cur = F.get(pts, i)
+            prev = F.get(pts, F.pmod(i - 1 + n, n))
+            return F.when(
+                inside(cur), F.when(inside(prev), F.array(cur)).otherwise(F.array(cut(prev, cur), cur))
+            ).otherwise(F.when(inside(prev), F.array(cut(prev, cur))).otherwise(empty))
+
+        return F.when(n > 0, F.flatten(F.transform(F.sequence(F.lit(0), n - 1), step))).otherwise(pts)
+
+    return _let(ring, clip)
+
+
+def _at_x(x: Column):
+    def cut(a, b):
+        y = a["y"] + (b["y"] - a["y"]) * (x - a["x"]) / (b["x"] - a["x"])
+        return F.struct(x.alias("x"), y.alias("y"))
+    return cut
+
+
+def _at_y(y: Column):
+    def cut(a, b):
+        x = a["x"] + (b["x"] - a["x"]) * (y - a["y"]) / (b["y"] - a["y"])
+        return F.struct(x.alias("x"), y.alias("y"))
+    return cut
+
+
+def clip_rings_to_box(r: DataFrame, x0: str, x1: str, y0: str, y1: str, ring: str = "_v") -> DataFrame:
+    """Each ring clipped to its row's box (a convex window, so the clipped ring's area and
+    boundary are exact even for concave rings; orientation is kept). Passes are separate
+    columns so that no pass repeats the expression of the one before."""
+    stages = [
+        (lambda p: p["x"] >= F.col(x0), _at_x(F.col(x0))),
+        (lambda p: p["x"] <= F.col(x1), _at_x(F.col(x1))),
+        (lambda p: p["y"] >= F.col(y0), _at_y(F.col(y0))),
+        (lambda p: p["y"] <= F.col(y1), _at_y(F.col(y1))),
+    ]
+    out = r.withColumn("_clip", F.slice(F.col(ring), 1, F.size(ring) - 1))
+    for inside, cut in stages:
+        out = out.withColumn("_clip", _clip_stage(F.col("_clip"), inside, cut))
+    closed = _let(F.col("_clip"), lambda q: F.when(F.size(q) >= 3, F.concat(q, F.array(F.get(q, 0)))))
+    return out.withColumn(ring, closed).drop("_clip").filter(F.col(ring).isNotNull())
 
 
 def _line_at(x1: Column, y1: Column, x2: Column, y2: Column, x: Column) -> Column:
@@ -147,28 +198,29 @@ def candidate_pairs(precincts: DataFrame, districts: DataFrame, cell: float) ->
 
 
 def overlay_areas(precincts: DataFrame, districts: DataFrame, precinct_key: str = "geoid20",
-                  district_key: str = "district", slab_width: float = SLAB_WIDTH,
-                  cell: float = CANDIDATE_CELL) -> DataFrame:
+                  district_key: str = "district", cell: float = CANDIDATE_CELL) -> DataFrame:
     """Area shared by every precinct and district whose covered regions overlap (square
     metres). Both layers must be in the same planar system.
 
-    Candidate pairs come from overlapping bounding boxes; each precinct edge then meets only
-    the edges of its candidate districts that lie in the same vertical slab.
+    Candidate pairs come from overlapping bounding boxes. Each candidate district's rings
+    are clipped to the precinct's box, so only edges inside the box take part; the
+    precinct's edges then meet the clipped edges of that one pair.
     """
     p_layer = precincts.withColumnRenamed(precinct_key, "_p")
     d_layer = districts.withColumnRenamed(district_key, "_d")
     cand = candidate_pairs(p_layer, d_layer, cell)
-    p_low = _bbox(p_layer, "_p").select("_p", F.col("_by0").alias("_y0"))
-    pe = edges(p_layer, "_p").join(p_low, "_p").join(cand, "_p")
-    pe = _slabs(pe, slab_width)
-    de = _slabs(edges(d_layer, "_d"), slab_width)
-    p = pe.select("_p", "_d", "_slab", "_y0", *[F.col(c).alias(f"f_{c}") for c in ("x1", "y1", "x2", "y2", "sigma",
-                                                                                    "xmin", "xmax")])
-    d = de.select("_d", "_slab", *[F.col(c).alias(f"e_{c}") for c in ("x1", "y1", "x2", "y2", "sigma", "xmin",
-                                                                      "xmax", "ymax")])
-    j = p.join(d, ["_d", "_slab"]).filter(F.col("e_ymax") > F.col("_y0"))
-    a = F.greatest(F.col("f_xmin"), F.col("e_xmin"), F.col("_slab") * slab_width)
-    b = F.least(F.col("f_xmax"), F.col("e_xmax"), (F.col("_slab") + 1) * slab_width)
+    pbox = _bbox(p_layer, "_p")
+    d_rings = rings(d_layer, "_d").select("_d", "_orient", "_v")
+    boxed = cand.join(pbox, "_p").join(d_rings, "_d")
+    clipped = clip_rings_to_box(boxed, "_bx0", "_bx1", "_by0", "_by1")
+    de = ring_edges(clipped, ["_p", "_d", "_by0"])
+    pe = edges(p_layer, "_p").join(cand, "_p")
+    p = pe.select("_p", "_d", *[F.col(c).alias(f"f_{c}") for c in ("x1", "y1", "x2", "y2", "sigma", "xmin", "xmax")])
+    d = de.select("_p", "_d", F.col("_by0").alias("_y0"),
+                  *[F.col(c).alias(f"e_{c}") for c in ("x1", "y1", "x2", "y2", "sigma", "xmin", "xmax")])
+    j = p.join(d, ["_p", "_d"])
+    a = F.greatest(F.col("f_xmin"), F.col("e_xmin"))
+    b = F.least(F.col("f_xmax"), F.col("e_xmax"))
     j = j.withColumns({"_a": a, "_b": b}).filter(F.col("_a") < F.col("_b"))
     y0 = F.col("_y0")
 

@@ -126,7 +126,7 @@ def test_overlay_concave_and_hole(spark):
     u_shape = [(-1, -1), (12, -1), (12, 12), (8, 12), (8, 2), (3, 2), (3, 12), (-1, 12), (-1, -1)]
     p = spark.createDataFrame([("p", poly(l_shape, hole))], f"geoid20 string, geometry {GEOM}")
     d = spark.createDataFrame([("d", poly(u_shape))], f"district string, geometry {GEOM}")
-    got = ops.overlay_areas(p, d, slab_width=3.0).first()["intersection_sqm"]
+    got = ops.overlay_areas(p, d, cell=3.0).first()["intersection_sqm"]
     # L area 64, hole 1; the U misses [3,8]x[2,12] which overlaps L in [3,8]x[2,4] (10) and [3,4]x[4,10] (6)
     assert got == pytest.approx(64 - 1 - 16)
 
@@ -149,3 +149,15 @@ def test_crosswalk_shares_and_summary(spark, sf01):
 def test_wkt_matches_sql(spark, sf01, odd, job, sql):
     assert assert_matches(job(spark, sf01), sql, sf01) > 0
     assert_matches(job(spark, odd), sql, odd)
+
+
+def test_overlay_multipart_district_with_hole(spark):
+    p = spark.createDataFrame([("p", poly(square(0, 0, 10, 10)))], f"geoid20 string, geometry {GEOM}")
+    district = {"srid": 5070, "kind": "MultiPolygon", "parts": [
+        [[{"x": float(x), "y": float(y)} for x, y in square(-5, -5, 5, 15)],
+         [{"x": float(x), "y": float(y)} for x, y in square(1, 1, 3, 3, ccw=False)]],
+        [[{"x": float(x), "y": float(y)} for x, y in square(8, 4, 20, 6)]],
+    ]}
+    d = spark.createDataFrame([("d", district)], f"district string, geometry {GEOM}")
+    # [0,5]x[0,10] less the 2x2 hole, plus [8,10]x[4,6]
+    assert ops.overlay_areas(p, d).first()["intersection_sqm"] == pytest.approx(46 + 4)
