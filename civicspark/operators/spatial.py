@@ -151,7 +151,8 @@ def clip_rings_to_box(r: DataFrame, x0: str, x1: str, y0: str, y1: str, ring: st
     for inside, cut in stages:
         out = out.withColumn("_clip", _clip_stage(F.col("_clip"), inside, cut))
     closed = _let(F.col("_clip"), lambda q: F.when(F.size(q) >= 3, F.concat(q, F.array(F.get(q, 0)))))
-    return out.withColumn(ring, closed).drop("_clip").filter(F.col(ring).isNotNull())
+    # a ring left with fewer than three vertices becomes null and yields no edges
+    return out.withColumn(ring, closed).drop("_clip")
 
 
 def _line_at(x1: Column, y1: Column, x2: Column, y2: Column, x: Column) -> Column:
