@@ -164,6 +164,19 @@ def _review_columns(pairs: DataFrame, match_type: str) -> DataFrame:
     )
 
 
+def largest_blocks(keys: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` largest (last name, birth date) blocks of the duplicate search with their
+    size and the number of counties in them (ties by name, then date); a distributed top-k."""
+    b = keys.filter(F.col("date_of_birth").isNotNull()).groupBy("last_name_clean", "date_of_birth").agg(
+        F.count(F.lit(1)).alias("voters"), F.count_distinct("county_fips").alias("counties")
+    )
+    order = [F.col("voters").desc(), F.col("last_name_clean").asc(), F.col("date_of_birth").asc()]
+    top = b.orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"),
+                      F.col("last_name_clean").alias("last_name"), F.col("date_of_birth").alias("dob"),
+                      "voters", "counties")
+
+
 def suggest_suppression(pairs: DataFrame) -> DataFrame:
     """Which registration of a pair to suppress.
 

@@ -307,6 +307,20 @@ def crosswalk_summary(xw: DataFrame, precinct_key: str = "geoid20") -> DataFrame
     )
 
 
+def uncovered_share(overlay: DataFrame, precincts: DataFrame, precinct_key: str = "geoid20") -> DataFrame:
+    """Per precinct with a geometry: its area, the part covered by any district and the
+    share left uncovered (gaps of the district layer), 6 dp half to even."""
+    own = precincts.filter(~is_empty(F.col("geometry"))).select(
+        precinct_key, polygon_area(F.col("geometry")).alias("precinct_area_sqm"))
+    covered = overlay.groupBy(precinct_key).agg(F.sum("intersection_sqm").alias("covered_sqm"))
+    j = own.join(covered, precinct_key, "left").fillna(0.0, ["covered_sqm"])
+    return j.select(
+        precinct_key, "precinct_area_sqm", "covered_sqm",
+        round_even(F.greatest(F.lit(0.0), F.lit(1.0) - F.col("covered_sqm") / F.col("precinct_area_sqm")), 6)
+        .alias("uncovered_share"),
+    )
+
+
 def allocate(values: DataFrame, xw: DataFrame, shapes: DataFrame, value_cols: list[str], keys: list[str],
              precinct_key: str = "geoid20") -> DataFrame:
     """Precinct values (keyed by precinct_id) spread over districts by area share and summed."""

@@ -38,6 +38,11 @@ def duplicate_pairs_by_county(spark: SparkSession, base: str) -> DataFrame:
     return ops.pairs_by_county(duplicate_registrations(spark, base))
 
 
+def duplicate_block_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty largest blocks of the duplicate search (placeholder dates show up here)."""
+    return ops.largest_blocks(match_keys(spark, base))
+
+
 def write_review_list(spark: SparkSession, base: str, out: str, mode: str = "errorifexists") -> str:
     """Write the review list as a Parquet table at ``out``; the voters table is left untouched."""
     duplicate_registrations(spark, base).write.mode(mode).parquet(out)
@@ -104,3 +109,9 @@ DUPLICATE_PAIRS_BY_COUNTY_SQL = _KEYS_CTE + """
 SELECT county_a, county_b, match_type, count(*) AS pairs,
        count(*) FILTER (WHERE suggest_suppress_voter_id = voter_id_a) AS suppress_a
 FROM review GROUP BY county_a, county_b, match_type"""
+DUPLICATE_BLOCK_SIZES_SQL = _KEYS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY voters DESC, last_name, dob) AS INTEGER) AS rank, last_name, dob, voters, counties
+FROM (SELECT last_name_clean AS last_name, date_of_birth AS dob, count(*) AS voters,
+             count(DISTINCT county_fips) AS counties
+      FROM mk WHERE date_of_birth IS NOT NULL GROUP BY 1, 2)
+ORDER BY voters DESC, last_name, dob LIMIT 20"""

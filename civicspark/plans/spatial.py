@@ -66,6 +66,11 @@ def overlay_areas(spark: SparkSession, base: str) -> DataFrame:
     return ops.overlay_areas(wh.precinct_shapes, wh.district_shapes)
 
 
+def precinct_uncovered_share(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each precinct's area that no district covers."""
+    return ops.uncovered_share(overlay_areas(spark, base), Warehouse(spark, base).precinct_shapes)
+
+
 def area_shares(spark: SparkSession, base: str) -> DataFrame:
     """Pieces over 1 m² with their square miles and share of the precinct."""
     return ops.area_shares(overlay_areas(spark, base), Warehouse(spark, base).precinct_shapes)

@@ -53,3 +53,8 @@ def test_salted_hot_blocks_keep_every_pair(spark):
     got = {(r["voter_id_a"], r["voter_id_b"]) for r in tr.collect()}
     # 1900-01-01 swapped is itself, so the placeholder block pairs again
     assert (100, 101) in got and len(got) == want + 1
+
+
+def test_largest_blocks_match_sql(spark, sf01, odd):
+    assert assert_matches(linkage.duplicate_block_sizes(spark, sf01), linkage.DUPLICATE_BLOCK_SIZES_SQL, sf01) > 0
+    assert_matches(linkage.duplicate_block_sizes(spark, odd), linkage.DUPLICATE_BLOCK_SIZES_SQL, odd)

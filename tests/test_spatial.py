@@ -161,3 +161,11 @@ def test_overlay_multipart_district_with_hole(spark):
     d = spark.createDataFrame([("d", district)], f"district string, geometry {GEOM}")
     # [0,5]x[0,10] less the 2x2 hole, plus [8,10]x[4,6]
     assert ops.overlay_areas(p, d).first()["intersection_sqm"] == pytest.approx(46 + 4)
+
+
+def test_uncovered_share(spark):
+    p = spark.createDataFrame([("p", poly(square(0, 0, 10, 10))), ("q", poly(square(50, 50, 60, 60)))],
+                              f"geoid20 string, geometry {GEOM}")
+    d = spark.createDataFrame([("d", poly(square(-5, -5, 7, 15)))], f"district string, geometry {GEOM}")
+    got = {r["geoid20"]: r["uncovered_share"] for r in ops.uncovered_share(ops.overlay_areas(p, d), p).collect()}
+    assert got == {"p": 0.3, "q": 1.0}
