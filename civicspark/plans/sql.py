@@ -1,5 +1,5 @@
 """Helpers that spell out, in plain SQL text, the exact percentage arithmetic used by the
-reference queries kept beside each plan (see the ``*_SQL`` constants of the plan modules).
+cross-check queries kept beside each plan (the ``*_SQL`` constants of the plan modules).
 
 The SQL texts are independent statements of what each job returns: they run on any engine
 that reads the warehouse tables as views under their own names, and the tests compare them
