@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import parse_send_time
 from ..functions.numeric import nan_to_null, round_even
-from .ordering import ROW_INDEX, global_row_index, trailing_means
+from .ordering import global_row_index, trailing_means
 from .validation import require_columns
 
 REQUIRED = ["campaign_id", "campaign_name", "send_date", "recipients", "opens", "clicks"]

@@ -1,4 +1,3 @@
-import math
 
 import duckdb
 import numpy as np
