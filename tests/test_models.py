@@ -109,3 +109,10 @@ def test_wald_limits_bracket_the_estimate(spark, sf01):
     rows = ops.logit_table(spark, fit, "high_turnout", ci="wald").collect()
     for r in rows:
         assert r["or_low"] < r["odds_ratio"] < r["or_high"]
+
+
+def test_model_bundle(spark, sf01):
+    tables = models.turnout_model(spark, sf01)
+    assert set(tables) == {"coefficients", "coefficient_chart", "variance_inflation", "odds_ratios",
+                           "cross_validation", "residuals"}
+    assert tables["coefficients"].count() == tables["odds_ratios"].count() + 1
