@@ -101,3 +101,21 @@ def test_inverse_projection_agrees_with_series(spark, x, y):
     lon, lat = _authalic_inverse(x, y)
     assert r["p"]["x"] == pytest.approx(lon, abs=1e-9)
     assert r["p"]["y"] == pytest.approx(lat, abs=1e-7)
+
+
+@pytest.mark.parametrize("job", ["turnout_report", "swing_report", "cohort_report", "duplicate_registrations",
+                                 "turnout_quartiles", "build_crosswalk"])
+def test_results_do_not_depend_on_partitioning(spark, sf01, job):
+    from civicspark.plans import charts, cohorts, linkage, spatial, swing, turnout
+
+    fn = {"turnout_report": turnout.turnout_report, "swing_report": swing.swing_report,
+          "cohort_report": cohorts.cohort_report, "duplicate_registrations": linkage.duplicate_registrations,
+          "turnout_quartiles": charts.turnout_quartiles, "build_crosswalk": spatial.build_crosswalk}[job]
+    results = []
+    for parts in ("3", "8"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        try:
+            results.append(sorted((tuple(r) for r in fn(spark, sf01).collect()), key=str))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]
