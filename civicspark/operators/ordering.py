@@ -25,7 +25,12 @@ def global_row_index(df: DataFrame, order: list[Column], partitions: int | None
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_rows = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Rows equal in every sort key (repeated rows, a common value) are interchangeable; a
+    # per-row tie-breaker taken from the scan lets the range partitioner spread such a hot
+    # key over several partitions instead of one.
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    order = list(order) + [F.col("_tie").asc()]
+    sorted_rows = tied.repartitionByRange(n, *order).sortWithinPartitions(*order)
     mid = F.monotonically_increasing_id()
     tagged = sorted_rows.withColumn("_mid", mid).checkpoint(eager=True)
     tagged = tagged.withColumn("_part", F.shiftright("_mid", _POS_BITS)).withColumn(
@@ -39,7 +44,7 @@ def global_row_index(df: DataFrame, order: list[Column], partitions: int | None
     return (
         tagged.join(F.broadcast(offsets), "_part")
         .withColumn(ROW_INDEX, F.col("_offset") + F.col("_pos"))
-        .drop("_mid", "_part", "_pos", "_offset")
+        .drop("_mid", "_part", "_pos", "_offset", "_tie")
     )
 
 

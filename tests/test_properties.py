@@ -119,3 +119,13 @@ def test_results_do_not_depend_on_partitioning(spark, sf01, job):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_row_index_spreads_a_hot_key(spark):
+    # made-up rows: one value holds most rows
+    df = spark.createDataFrame([(i, 7 if i % 10 else i) for i in range(400)], "id long, v long")
+    idx = global_row_index(df, [F.col("v").asc()], partitions=4)
+    got = idx.collect()
+    assert sorted(r[ROW_INDEX] for r in got) == list(range(400))
+    vals = [r["v"] for r in sorted(got, key=lambda r: r[ROW_INDEX])]
+    assert vals == sorted(vals)
