@@ -1,12 +1,13 @@
 """District population equality for proposed plans.
 
-Each plan's ideal population is a window mean partitioned by plan, so the rows of all plans
-are processed together with one exchange on plan_id and no join back.
+Each plan's ideal population is a grouped mean (combined map-side, so a plan with very many
+districts never gathers in one task) joined back to the plan's rows; the per-plan table has
+one row per plan and is broadcast or shuffle-joined by the optimizer's size check.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import nan_to_null, round_even
@@ -23,8 +24,8 @@ def parse_population(df: DataFrame, pop_col: str = "totpop") -> DataFrame:
 def population_deviation(df: DataFrame, plan_col: str = "plan_id", id_col: str = "district",
                          threshold: float = THRESHOLD) -> DataFrame:
     """Deviation of each district from its plan's mean population, and the 5% flag."""
-    ideal = F.avg("population").over(Window.partitionBy(plan_col))
-    d = df.withColumn("_ideal", ideal)
+    ideal = df.groupBy(plan_col).agg(F.avg("population").alias("_ideal"))
+    d = df.join(ideal, plan_col)
     dev = F.col("population") - F.col("_ideal")
     pct = round_even(dev / F.col("_ideal"), 6)
     return d.select(
