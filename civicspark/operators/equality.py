@@ -21,15 +21,21 @@ def parse_population(df: DataFrame, pop_col: str = "totpop") -> DataFrame:
     return df.withColumn("population", pop).filter(F.col("population").isNotNull())
 
 
-def population_deviation(df: DataFrame, plan_col: str = "plan_id", id_col: str = "district",
+def population_deviation(df: DataFrame, plan_col: str | None = "plan_id", id_col: str = "district",
                          threshold: float = THRESHOLD) -> DataFrame:
-    """Deviation of each district from its plan's mean population, and the 5% flag."""
-    ideal = df.groupBy(plan_col).agg(F.avg("population").alias("_ideal"))
-    d = df.join(ideal, plan_col)
+    """Deviation of each district from its plan's mean population, and the 5% flag.
+
+    Without ``plan_col`` all rows form one plan and its mean is a single number."""
+    if plan_col is None:
+        mean = df.agg(F.avg("population")).first()[0]
+        d = df.withColumn("_ideal", F.lit(mean).cast("double"))
+    else:
+        ideal = df.groupBy(plan_col).agg(F.avg("population").alias("_ideal"))
+        d = df.join(ideal, plan_col)
     dev = F.col("population") - F.col("_ideal")
     pct = round_even(dev / F.col("_ideal"), 6)
     return d.select(
-        plan_col, id_col, "population",
+        *([plan_col] if plan_col else []), id_col, "population",
         round_even(F.col("_ideal"), 2).alias("ideal_population"),
         dev.alias("deviation"),
         pct.alias("deviation_pct"),

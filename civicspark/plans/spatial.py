@@ -125,8 +125,8 @@ def district_registration_balance(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("voters")
     )
     pop = ops.allocate(active, build_crosswalk(spark, base), wh.precinct_shapes, ["voters"], [])
-    pop = pop.select(F.lit("all").alias("_plan"), "district", F.col("allocated_voters").alias("population"))
-    return equality.population_deviation(pop, plan_col="_plan", id_col="district").drop("_plan")
+    pop = pop.select("district", F.col("allocated_voters").alias("population"))
+    return equality.population_deviation(pop, plan_col=None, id_col="district")
 
 
 def _shoelace(ring: str) -> str:
