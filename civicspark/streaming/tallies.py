@@ -92,3 +92,14 @@ def results_tally_stream(spark: SparkSession, source: str, table: str, checkpoin
     run_tally(spark, s, RESULT_KEYS, result_totals(s), table, checkpoint).awaitTermination()
     out = read_table(spark, table, RESULT_KEYS)
     return out.select(*RESULT_KEYS, "votes", "reports", F.col("last_reported_at").cast("timestamp_ntz"))
+
+
+# What the maintained tables hold once every file has been read: the batch aggregates.
+BALLOTS_CAST_STREAM_SQL = """
+SELECT precinct_id, election_year, election_type, count(ballot_id) AS ballots
+FROM ballots GROUP BY precinct_id, election_year, election_type"""
+
+RESULTS_TALLY_STREAM_SQL = """
+SELECT precinct_id, election_year, election_type, party, CAST(sum(votes) AS BIGINT) AS votes, count(*) AS reports,
+       max(reported_at) AS last_reported_at
+FROM election_results GROUP BY precinct_id, election_year, election_type, party"""

@@ -7,10 +7,8 @@ from civicspark.session import fresh_dir
 from civicspark.streaming import tallies
 from oracle import assert_matches
 
-BALLOTS_SQL = """SELECT precinct_id, election_year, election_type, count(ballot_id) AS ballots FROM ballots
-GROUP BY ALL"""
-RESULTS_SQL = """SELECT precinct_id, election_year, election_type, party, CAST(sum(votes) AS BIGINT) AS votes,
-count(*) AS reports, max(reported_at) AS last_reported_at FROM election_results GROUP BY ALL"""
+BALLOTS_SQL = tallies.BALLOTS_CAST_STREAM_SQL
+RESULTS_SQL = tallies.RESULTS_TALLY_STREAM_SQL
 
 
 def test_stream_tallies_match_batch(spark, sf01):
