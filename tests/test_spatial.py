@@ -168,3 +168,23 @@ def test_uncovered_share(spark):
     d = spark.createDataFrame([("d", poly(square(-5, -5, 7, 15)))], f"district string, geometry {GEOM}")
     got = {r["geoid20"]: r["uncovered_share"] for r in ops.uncovered_share(ops.overlay_areas(p, d), p).collect()}
     assert got == {"p": 0.3, "q": 1.0}
+
+
+def test_layer_table_agrees_with_the_separate_jobs(spark, sf01):
+    table = {r["geoid20"]: r for r in spatial.layer_to_table(spark, sf01).collect()}
+    cents = {r["geoid20"]: r for r in spatial.precinct_centroids(spark, sf01).collect()}
+    areas = {r["geoid20"]: r["area_sq_miles"] for r in spatial.precinct_areas(spark, sf01).collect()}
+    assert set(table) == set(cents) == set(areas)
+    for gid, r in table.items():
+        assert r["area_sq_miles"] == areas[gid]
+        assert r["centroid_lon"] == cents[gid]["centroid_lon"] and r["centroid_lat"] == cents[gid]["centroid_lat"]
+        assert (r["geometry_wkt"] is None) == (r["centroid_lon"] is None)
+        if r["geometry_wkt"] is not None:
+            assert r["geometry_wkt"].startswith(("POLYGON ((-", "MULTIPOLYGON (((-"))
+    moved = spatial.reproject_layer(spark, sf01).select(
+        "geoid20", F.col("geometry.srid").alias("srid"),
+        F.size(F.flatten(F.flatten(F.col("geometry.parts")))).alias("n")).collect()
+    src = spark.read.parquet(f"{sf01}/precinct_shapes.parquet").select(
+        "geoid20", F.size(F.flatten(F.flatten(F.col("geometry.parts")))).alias("n")).collect()
+    assert {r["geoid20"]: r["n"] for r in moved} == {r["geoid20"]: r["n"] for r in src}
+    assert {r["srid"] for r in moved if r["srid"] is not None} == {4326}
