@@ -23,12 +23,17 @@ def fold(row_id: str | Column, folds: int) -> Column:
     return F.crc32(F.col(row_id).cast("string") if isinstance(row_id, str) else row_id.cast("string")) % folds
 
 
-def balanced_sample(rows: DataFrame, by: str, per_value: int, row_id: str) -> DataFrame:
-    """About ``per_value`` rows of each value of ``by`` (all, if there are fewer), plus ``kept_share``.
+def balanced_sample(docs: DataFrame, labels: DataFrame, label: str, per_value: int, row_id: str, text: str) -> DataFrame:
+    """Texts of about ``per_value`` labelled rows for each value of ``label``: ``id, label, kept_share, body``.
 
-    A row is kept when the hash of its id falls below its value's share, so the same rows are
-    chosen on every run and no value is gathered anywhere. ``kept_share`` is that share.
+    A row is chosen when the hash of its id falls below its value's share (``kept_share``; all rows of
+    a rare value are), so every run chooses the same ones. Only ids and labels are counted and
+    compared; the chosen ids, whose number ``per_value`` bounds, are then sent to where the texts are.
+    Rows without a label are never chosen, and a null text is an empty one.
     """
-    sizes = rows.groupBy(by).agg(F.least(F.lit(1.0), F.lit(float(per_value)) / F.count("*")).alias("kept_share"))
-    position = F.pmod(F.xxhash64(row_id), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return rows.join(sizes, by).filter(position < F.col("kept_share"))
+    known = labels.filter(F.col(label).isNotNull()).select(F.col(row_id).alias("id"), F.col(label).alias("label"))
+    sizes = known.groupBy("label").agg(F.least(F.lit(1.0), F.lit(float(per_value)) / F.count("*")).alias("kept_share"))
+    position = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    chosen = known.join(sizes, "label").filter(position < F.col("kept_share"))
+    texts = docs.select(F.col(row_id).alias("id"), F.coalesce(text, F.lit("")).alias("body"))
+    return texts.join(F.broadcast(chosen), "id")

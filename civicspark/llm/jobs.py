@@ -18,10 +18,6 @@ from civicspark.llm.toxicity import fit_toxicity
 from civicspark.sources.tables import load_table
 
 
-def _labelled(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    return documents.select("doc_id", "text").join(labels.select("doc_id", label), "doc_id")
-
-
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learnt from four fifths of the labelled ones.
 
@@ -31,7 +27,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = load_table(spark, folder, "documents")
     held_out = fold("doc_id", 5) == 0
     labels = load_table(spark, folder, "labels").filter(~held_out)
-    model = fit_toxicity(_labelled(documents, labels, "toxic"), documents)
+    model = fit_toxicity(documents, labels)
     scored = documents.select("doc_id", held_out.alias("held_out"), model.score().alias("found"))
     return scored.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
                          "found.evidence")
@@ -58,7 +54,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = load_table(spark, folder, "documents")
     held_out = fold("doc_id", 3) == 1
     labels = load_table(spark, folder, "labels").filter(~held_out)
-    model = fit_quality(_labelled(documents, labels, "quality"))
+    model = fit_quality(documents, labels)
     scored = documents.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

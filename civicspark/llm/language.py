@@ -100,8 +100,7 @@ def fit_language(examples: DataFrame, label: str = "lang", text: str = "text", r
     ``per_language`` examples of each language, chosen by a hash of their id. ``reject`` is the
     share of its own examples that a centroid's distance limit leaves outside.
     """
-    known = examples.filter(F.col(label).isNotNull() & F.col(text).isNotNull()).select(
-        row_id, label, F.col(text).alias("body"))
+    known = examples.filter(F.col(label).isNotNull() & F.col(text).isNotNull())
 
     def document_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, total = np.zeros(1 << BITS, np.int64), 0
@@ -111,7 +110,7 @@ def fit_language(examples: DataFrame, label: str = "lang", text: str = "text", r
             total += len(batch)
         yield pd.DataFrame({"slot": np.arange(-1, 1 << BITS), "docs": np.append(total, held)})
 
-    counted = known.select("body").mapInPandas(document_counts, "slot int, docs long")
+    counted = known.select(F.col(text).alias("body")).mapInPandas(document_counts, "slot int, docs long")
     held = counted.groupBy("slot").agg(F.sum("docs").alias("docs")).toPandas().set_index("slot")["docs"]
     if not len(held) or not held[-1]:
         raise ValueError("no example has both a text and a language")
@@ -121,10 +120,10 @@ def fit_language(examples: DataFrame, label: str = "lang", text: str = "text", r
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.iloc[start : start + 500]
-                yield pd.DataFrame({"lang": part[label], "counts": [gram_counts(t) for t in part["body"]]})
+                yield pd.DataFrame({"lang": part["label"], "counts": [gram_counts(t) for t in part["body"]]})
 
-    sample = balanced_sample(known, label, per_language, row_id).select(label, "body")
-    found = sample.mapInPandas(vectors, "lang string, counts array<float>").toPandas()
+    sample = balanced_sample(examples, known, label, per_language, row_id, text)
+    found = sample.select("label", "body").mapInPandas(vectors, "lang string, counts array<float>").toPandas()
     centroids, languages, limits = [], [], []
     for language, own in sorted(found.groupby("lang")["counts"]):
         units = _unit(np.log1p(np.stack(own.to_list())) * idf)

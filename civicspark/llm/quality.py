@@ -91,22 +91,21 @@ def hinge_weights(rows: list[np.ndarray], values: list[np.ndarray], signs: np.nd
     return weights
 
 
-def fit_quality(examples: DataFrame, label: str = "quality", text: str = "text", row_id: str = "doc_id",
+def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", text: str = "text", row_id: str = "doc_id",
                 per_class: int = 3000) -> QualityModel:
-    """Fit the model on labelled texts; ``label`` is 1 for good and 0 for bad, other rows are left out.
+    """Fit the model on the labelled ones of ``docs``; ``label`` is 1 for good and 0 for bad, others are left out.
 
     At most about ``per_class`` examples of each class are used, chosen by a hash of their id: that
     bounds what reaches the driver, as slot numbers and never as text. Without any example of one
     class the model gives every text the same score.
     """
-    known = examples.filter(F.col(label).isin(0, 1)).select(row_id, label, F.coalesce(text, F.lit("")).alias("body"))
-    sample = balanced_sample(known, label, per_class, row_id)
+    sample = balanced_sample(docs, labels.filter(F.col(label).isin(0, 1)), label, per_class, row_id, text)
 
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"good": batch[label].astype(int), "slots": [indicators(t) for t in batch["body"]]})
+            yield pd.DataFrame({"good": batch["label"].astype(int), "slots": [indicators(t) for t in batch["body"]]})
 
-    found = sample.select(label, "body").mapInPandas(described, "good int, slots array<int>").toPandas()
+    found = sample.select("label", "body").mapInPandas(described, "good int, slots array<int>").toPandas()
     rows = [np.asarray(s, np.int32) for s in found["slots"]]
     signs = np.where(found["good"] == 1, 1, -1)
     ratios = np.zeros(SLOTS)

@@ -167,25 +167,24 @@ def telling_terms(examples: DataFrame, limit: int, least_share: float, least_rat
     return [r.term for r in chosen.orderBy((common * F.log(ratio)).desc(), "term").limit(limit).collect()]
 
 
-def fit_toxicity(examples: DataFrame, corpus: DataFrame, label: str = "toxic", text: str = "text",
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", text: str = "text",
                  row_id: str = "doc_id", per_class: int = 4000, neighbours: int = 15, max_terms: int = 1000,
                  least_share: float = 0.03, least_ratio: float = 10.0) -> ToxicityModel:
-    """Index labelled texts (``label`` 1 for toxic, 0 for clean; other rows are left out).
+    """Index the labelled ones of ``docs`` (``label`` 1 for toxic, 0 for clean; others are left out).
 
     At most about ``per_class`` examples of each class are indexed, chosen by a hash of their id,
     and copies of one text count once. Up to ``max_terms`` terms that are at least ``least_ratio``
     times as common in one class, and in ``least_share`` of its texts, span the vectors; how rare
-    each is comes from all texts of ``corpus``.
+    each is comes from all of ``docs``.
     """
-    checkpoint_root(examples.sparkSession)
-    known = examples.filter(F.col(label).isin(0, 1)).select(
-        F.col(row_id).alias("id"), F.col(label).cast("int").alias("toxic"), F.coalesce(text, F.lit("")).alias("body"))
+    checkpoint_root(docs.sparkSession)
 
     @F.pandas_udf("array<string>")
     def split(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: sorted({t for w in set(words(text)) for t in terms(w)}))
 
-    sample = balanced_sample(known, "toxic", per_class, "id").groupBy("body", "toxic").agg(
+    known = labels.filter(F.col(label).isin(0, 1))
+    sample = balanced_sample(docs, known, label, per_class, row_id, text).groupBy("body", F.col("label").alias("toxic")).agg(
         F.min("id").alias("id"), F.first("kept_share").alias("kept_share"))
     sample = sample.select("id", "toxic", "kept_share", "body", split("body").alias("terms")).checkpoint()
     chosen = telling_terms(sample, max_terms, least_share, least_ratio)
@@ -199,7 +198,7 @@ def fit_toxicity(examples: DataFrame, corpus: DataFrame, label: str = "toxic", t
             total += len(batch)
         yield pd.DataFrame({"term": [None, *held], "docs": [total, *held.values()]})
 
-    counted = corpus.select(F.coalesce(text, F.lit("")).alias("body")).mapInPandas(document_counts, "term string, docs long")
+    counted = docs.select(F.coalesce(text, F.lit("")).alias("body")).mapInPandas(document_counts, "term string, docs long")
     docs = {r.term: r.docs for r in counted.groupBy("term").agg(F.sum("docs").alias("docs")).collect()}
     idf = {w: float(np.log((1 + docs.get(None, 0)) / (1 + docs.get(w, 0))) + 1) for w in chosen}
 

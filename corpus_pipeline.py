@@ -20,8 +20,7 @@ from civicspark.sources.tables import load_table
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose quality score, learnt from the labelled ones among them, is 0.5 or more."""
-    labels = load_table(spark, sf_dir, "labels").select("doc_id", "quality")
-    model = fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_quality(docs, load_table(spark, sf_dir, "labels"))
     return docs.filter(model.score() >= 0.5)
 
 
