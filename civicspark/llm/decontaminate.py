@@ -66,18 +66,21 @@ def template(text: str) -> tuple[list[str], list[str]]:
     return WORD.findall(text.lower()), values
 
 
-def windows(words: list[str], hashes: WordHashes) -> np.ndarray:
-    """Hash of every window of ``WINDOW`` words; windows of placeholders only get hash zero."""
+def windows(words: list[str], hashes: WordHashes, slots: bool) -> np.ndarray:
+    """Hash of every window of ``WINDOW`` words; windows of placeholders only get hash zero.
+
+    ``slots`` tells whether there are placeholders among the words.
+    """
     if len(words) < WINDOW:
         return np.empty(0, np.uint64)
-    each = np.array([hashes[w] for w in words], np.uint64)
+    each = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     count = len(each) - WINDOW + 1
     total = np.zeros(count, np.uint64)
     for i in range(WINDOW):
         total = (total ^ each[i : i + count]) * np.uint64(0x9E3779B97F4A7C15)
         total ^= total >> np.uint64(29)
-    marks = np.isin(each, [hashes[m] for m in PLACEHOLDERS.values()])
-    if marks.any():
+    if slots:
+        marks = np.isin(each, [hashes[m] for m in PLACEHOLDERS.values()])
         total[np.lib.stride_tricks.sliding_window_view(marks, WINDOW).all(axis=1)] = 0
     return total
 
@@ -101,7 +104,7 @@ def template_windows(texts: DataFrame, row_id: str, text: str, allowed: np.ndarr
             rows, places, marks, slots = [], [], [], []
             for own, body in zip(batch["row_id"], batch["body"]):
                 words, values = template(body)
-                held = windows(words, hashes)
+                held = windows(words, hashes, bool(values))
                 keep = held != 0
                 if allowed is not None:
                     slot = (held & np.uint64(FILTER_BITS - 1)).astype(np.int64)
