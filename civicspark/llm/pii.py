@@ -241,8 +241,8 @@ def labelled_table(copies: int = 6, seed: int = 5) -> list[tuple[str, list[Span]
     rng = random.Random(seed)
     digits = lambda n: "".join(rng.choice(string.digits) for _ in range(n))
     make = {
-        "secret": lambda: "".join(rng.choice(rng.choice(("0123456789abcdef", "0123456789ABCDEF")) if n < 1 else "0123456789abcdef")
-                                  for n in range(rng.choice((32, 40, 40, 64)))),
+        "secret": lambda: "".join(rng.choices(rng.choice(("0123456789abcdef", "0123456789ABCDEF", string.ascii_letters + string.digits)),
+                                              k=rng.choice((32, 40, 40, 64)))),
         "account": lambda: digits(rng.randint(12, 19)),
         "email": lambda: f"{rng.choice(('ana', 'jo.li', 'info'))}{digits(2)}@mail{digits(1)}.example.org",
         "phone": lambda: f"+1 ({digits(3)}) 555-{digits(4)}",
