@@ -49,11 +49,11 @@ def pad_code(c: Column, width: int) -> Column:
 def zip5(c: Column) -> Column:
     """Five-digit ZIP: strip, keep the first five characters, left-pad with zeros.
 
-    Null unless the result is five digits; blank text is null.
+    Null unless the result is five digits.
     """
     s = F.substr(strip(c), F.lit(1), F.lit(5))
     padded = F.when(F.length(s) < 5, F.lpad(s, 5, "0")).otherwise(s)
-    return F.when((F.length(s) > 0) & padded.rlike(r"^[0-9]{5}$"), padded)
+    return F.when(padded.rlike(r"^[0-9]{5}$"), padded)
 
 
 def allowed_upper(c: Column, allowed: list[str]) -> Column:

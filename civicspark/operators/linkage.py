@@ -2,15 +2,13 @@
 
 Candidate pairs come from equi-joins on blocking keys (cleaned last name plus birth date, or
 plus the day/month-swapped birth date), with the county and id tests as residual filters, so
-no pair outside a block is ever formed. Block sizes follow the data: a placeholder birth date
-with a common surname makes one large block. Blocks above a row threshold are salted (one
-side spread over buckets, the other copied to each bucket), so their pairs are formed by many
-tasks; every pair is kept. Trigram sets are built only for the pairs that reach the
-similarity test, after the blocking join.
+no pair outside a block is ever formed. Blocks are cut into chunks by their size, and chunks meet
+chunks, so a placeholder birth date with a common surname is spread over many tasks; every pair is
+kept. Trigram sets are built only for the pairs that reach the similarity test.
 
 Because every fuzzy pair also shares last name and birth date, the preference EXACT over
-TRANSPOSED over FUZZY is applied by construction: one join labels exact pairs and one join
-finds transposed pairs whose birth dates differ. No global de-duplication shuffle is needed.
+TRANSPOSED over FUZZY is applied by construction: one join labels
+exact pairs, and transposed ones whose birth dates differ. No global de-duplication shuffle is needed.
 """
 
 from __future__ import annotations
@@ -46,51 +44,42 @@ def match_keys(voters: DataFrame, statuses=("ACTIVE", "INACTIVE")) -> DataFrame:
     )
 
 
-# A block (last name, date) with more rows than this on either side is a hot block.
-HOT_BLOCK_ROWS = 50_000
-# Hot blocks are spread over this many tasks.
-SALT_BUCKETS = 64
+# Rows of one block that a task sees from either side; it forms at most the square of this many pairs.
+CHUNK_ROWS = 4_000
 
 
 def _side(keys: DataFrame, s: str, cols: list[str]) -> DataFrame:
-    return keys.select(*[F.col(c).alias(f"{c}_{s}") for c in cols])
+    return keys.select(*[F.col(c).alias(f"{c}_{s}") for c in cols], F.col("last_name_clean").alias("_last"), "_form", "_date")
 
 
-def hot_blocks(a_keys: DataFrame, b_keys: DataFrame, threshold: int = HOT_BLOCK_ROWS) -> DataFrame:
-    """Blocking keys holding more than ``threshold`` rows on either side of a pair join.
+def _pairs(keys: DataFrame, forms: dict[str, str], cols: list[str], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Pairs with equal last names whose dates agree; counties differ; id a < id b.
 
-    At most (rows of a + rows of b) / threshold keys qualify, so the result is small by
-    construction and is broadcast to both sides.
+    ``forms`` maps a match type to the date column of b that is compared with a's birth date; each
+    pair carries its ``match_type``. All forms share one join. A block holds the rows of one last name
+    and date. Its sides are counted and cut into as many chunks as their size needs, and each chunk of
+    a meets each chunk of b in a group of its own. No pair is lost, and a common name with a placeholder
+    date is spread over many tasks.
     """
-    def big(df: DataFrame) -> DataFrame:
-        return df.groupBy("_last", "_date").count().filter(F.col("count") > threshold).select("_last", "_date")
-
-    return big(a_keys).union(big(b_keys)).distinct().withColumn("_hot", F.lit(True))
-
-
-def _pairs(keys: DataFrame, b_date: str, cols: list[str], threshold: int = HOT_BLOCK_ROWS,
-           buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Self-join on last name and a's birth date = b's ``b_date``; counties differ; id a < id b.
-
-    Rows of hot blocks are salted: a's rows go to one of ``buckets`` buckets and b's rows are
-    copied to every bucket, so the pairs of one large block are formed by many tasks.
-    """
-    a = _side(keys.filter(F.col("date_of_birth").isNotNull()), "a", cols + ["date_of_birth"])
-    b_cols = cols + [c for c in ("date_of_birth", b_date) if c not in cols]
-    b = _side(keys.filter(F.col(b_date).isNotNull()), "b", list(dict.fromkeys(b_cols)))
-    a = a.withColumns({"_last": F.col("last_name_clean_a"), "_date": F.col("date_of_birth_a")})
-    b = b.withColumns({"_last": F.col("last_name_clean_b"), "_date": F.col(f"{b_date}_b")})
-    hot = F.broadcast(hot_blocks(a.select("_last", "_date"), b.select("_last", "_date"), threshold))
-    a = a.join(hot, ["_last", "_date"], "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64("voter_id_a"), F.lit(buckets))).otherwise(F.lit(0))
-    ).drop("_hot")
-    b = b.join(hot, ["_last", "_date"], "left").withColumn(
-        "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0))))
-    ).drop("_hot")
-    j = a.join(b, ["_last", "_date", "_salt"], "inner")
-    return j.filter(
-        (F.col("county_fips_a") != F.col("county_fips_b")) & (F.col("voter_id_a") < F.col("voter_id_b"))
-    ).drop("_last", "_date", "_salt")
+    dates = [F.struct(F.lit("").alias("form"), F.col("date_of_birth").alias("date"))]
+    dates += [F.struct(F.lit(form).alias("form"), F.col(column).alias("date")) for form, column in forms.items()]
+    dated = keys.withColumn("_dates", F.explode(F.array(*dates))).withColumns(
+        {"_form": F.col("_dates.form"), "_date": F.col("_dates.date")}).filter("_date IS NOT NULL")
+    sizes = dated.groupBy(F.col("last_name_clean").alias("_last"), "_date").agg(
+        F.ceil(F.count_if(F.col("_form") == "") / chunk_rows).cast("int").alias("_a_chunks"),
+        F.ceil(F.count_if(F.col("_form") != "") / chunk_rows).cast("int").alias("_b_chunks"),
+    ).filter("_a_chunks > 0 AND _b_chunks > 0")
+
+    def chunked(rows: DataFrame, s: str, other: str) -> DataFrame:
+        own = F.pmod(F.xxhash64(f"voter_id_{s}"), F.col(f"_{s}_chunks")).cast("int")
+        return rows.join(sizes, ["_last", "_date"]).withColumns(
+            {f"_{s}": own, f"_{other}": F.explode(F.sequence(F.lit(0), F.col(f"_{other}_chunks") - 1))}
+        ).drop("_a_chunks", "_b_chunks")
+
+    a = chunked(_side(dated.filter("_form = ''"), "a", cols + ["date_of_birth"]).drop("_form"), "a", "b")
+    b = chunked(_side(dated.filter("_form != ''"), "b", cols + ["date_of_birth"]), "b", "a")
+    met = a.join(b.withColumnRenamed("_form", "match_type"), ["_last", "_date", "_a", "_b"])
+    return met.filter("county_fips_a != county_fips_b AND voter_id_a < voter_id_b").drop("_last", "_date", "_a", "_b")
 
 
 _BASE = ["voter_id", "county_fips", "last_name_clean"]
@@ -98,7 +87,7 @@ _BASE = ["voter_id", "county_fips", "last_name_clean"]
 
 def exact_pairs(keys: DataFrame) -> DataFrame:
     """Pairs in different counties with equal cleaned last name and birth date."""
-    return _pairs(keys, "date_of_birth", _BASE).select(
+    return _pairs(keys, {EXACT: "date_of_birth"}, _BASE).select(
         "voter_id_a", "voter_id_b", F.col("county_fips_a").alias("county_a"), F.col("county_fips_b").alias("county_b"),
         F.col("last_name_clean_a").alias("last_name"), F.col("date_of_birth_a").alias("dob"),
     )
@@ -106,7 +95,7 @@ def exact_pairs(keys: DataFrame) -> DataFrame:
 
 def transposed_pairs(keys: DataFrame) -> DataFrame:
     """Pairs whose birth dates agree after swapping day and month of b's date."""
-    return _pairs(keys, "dob_transposed", _BASE).select(
+    return _pairs(keys, {TRANSPOSED: "dob_transposed"}, _BASE).select(
         "voter_id_a", "voter_id_b", F.col("county_fips_a").alias("county_a"), F.col("county_fips_b").alias("county_b"),
         F.col("last_name_clean_a").alias("last_name"), F.col("date_of_birth_a").alias("dob"),
     )
@@ -118,7 +107,7 @@ def fuzzy_pairs(keys: DataFrame, threshold: float = 0.5) -> DataFrame:
     Trigram sets are built on the candidate pairs only (after the blocking join and the
     first-name test), which are far fewer than the voters.
     """
-    p = _pairs(keys, "date_of_birth", _BASE + ["first_name_clean"])
+    p = _pairs(keys, {EXACT: "date_of_birth"}, _BASE + ["first_name_clean"])
     p = p.filter(F.col("first_name_clean_a") != F.col("first_name_clean_b")).withColumn(
         "similarity",
         trigram_similarity(trigrams(F.col("first_name_clean_a")), trigrams(F.col("first_name_clean_b"))),
@@ -134,16 +123,11 @@ def all_candidate_pairs(keys: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Exact, transposed and fuzzy candidates tagged with their match type, one row per
     candidate (a pair may appear under several types)."""
     cols = _BASE + ["first_name_clean", "registration_date", "registration_status"]
-    exact = _pairs(keys, "date_of_birth", cols)
-    transposed = _pairs(keys, "dob_transposed", cols)
-    fuzzy = exact.filter(F.col("first_name_clean_a") != F.col("first_name_clean_b")).filter(
-        trigram_similarity(trigrams(F.col("first_name_clean_a")), trigrams(F.col("first_name_clean_b"))) > threshold
-    )
-    return (
-        _review_columns(exact, EXACT)
-        .unionByName(_review_columns(transposed, TRANSPOSED))
-        .unionByName(_review_columns(fuzzy, FUZZY))
-    )
+    found = _pairs(keys, {EXACT: "date_of_birth", TRANSPOSED: "dob_transposed"}, cols)
+    similar = (F.col("match_type") == EXACT) & (F.col("first_name_clean_a") != F.col("first_name_clean_b")) & (
+        trigram_similarity(trigrams(F.col("first_name_clean_a")), trigrams(F.col("first_name_clean_b"))) > threshold)
+    types = F.when(similar, F.array("match_type", F.lit(FUZZY))).otherwise(F.array("match_type"))
+    return _review_columns(found.withColumn("match_type", F.explode(types)))
 
 
 def best_match_per_pair(candidates: DataFrame) -> DataFrame:
@@ -153,9 +137,9 @@ def best_match_per_pair(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1).drop("_n")
 
 
-def _review_columns(pairs: DataFrame, match_type: str) -> DataFrame:
+def _review_columns(pairs: DataFrame) -> DataFrame:
     return pairs.select(
-        F.lit(match_type).alias("match_type"), F.col("last_name_clean_a").alias("last_name"),
+        "match_type", F.col("last_name_clean_a").alias("last_name"),
         F.col("date_of_birth_a").alias("dob"), "voter_id_a", F.col("county_fips_a").alias("county_a"),
         F.col("first_name_clean_a").alias("first_name_a"), F.col("registration_date_a").alias("reg_date_a"),
         F.col("registration_status_a").alias("status_a"), "voter_id_b", F.col("county_fips_b").alias("county_b"),
@@ -197,12 +181,10 @@ def duplicate_registrations(voters: DataFrame) -> DataFrame:
     """Review list of possible double registrations with match type and suggested suppression."""
     keys = match_keys(voters).filter(F.col("date_of_birth").isNotNull())
     cols = _BASE + ["first_name_clean", "registration_date", "registration_status"]
-    exact = _review_columns(_pairs(keys, "date_of_birth", cols), EXACT)
-    transposed = _review_columns(
-        _pairs(keys, "dob_transposed", cols).filter(F.col("date_of_birth_a") != F.col("date_of_birth_b")), TRANSPOSED
-    )
-    out = exact.unionByName(transposed)
-    return suggest_suppression(out)
+    found = _pairs(keys, {EXACT: "date_of_birth", TRANSPOSED: "dob_transposed"}, cols)
+    # equal dates that also read the same with day and month swapped are exact matches only
+    once = found.filter((F.col("match_type") == EXACT) | (F.col("date_of_birth_a") != F.col("date_of_birth_b")))
+    return suggest_suppression(_review_columns(once))
 
 
 def order_review_list(pairs: DataFrame) -> DataFrame:

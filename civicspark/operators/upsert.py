@@ -1,21 +1,21 @@
 """Merge raw export batches into a standing cleaned voter table.
 
-The table is a folder of Parquet snapshots, ``version=<n>`` (copy-on-write). Merging a batch
-reads the newest committed snapshot, unions the cleaned batch and keeps the newest
-registration per voter with the same rule as the cleaner; the result is written as the
-next version. A snapshot is visible only once Spark's output commit has moved its files
-into place, so a stopped job leaves the previous version current and re-running the batch
-is safe (a half-written ``version=<n>`` folder of the table's own layout is replaced). The
-rule is a total order per voter, so the merged table does not depend on how rows were split
-into batches or in which order the batches came, and re-merging a batch changes nothing.
-
-Each merge rewrites the whole table. That is the price of a plain Parquet folder; a table
-format with row-level MERGE (rewriting only the files a batch touches) is the natural home
-of this job on a large cluster, with the same merge rule.
+The table is a folder with one subfolder of Parquet files for each merge, and a small list of
+finished merges (``commits``). Merging a batch reads the current snapshot, unions the cleaned batch
+and keeps the newest registration per voter with the same rule as the cleaner. The result goes to a
+new folder, and only when all of it is written does one row in the list make it current. A job that
+stops on the way leaves the previous snapshot in force, and its batch can simply be merged again.
+The rule is a total order per voter, so the merged table does not depend on how rows were split into
+batches or in which order the batches came, and re-merging a batch changes nothing.
+
+Each merge rewrites the whole table and leaves older snapshots for the owner to remove. One merge may
+run at a time. A table format with row-level MERGE is the natural home of this job on a large cluster.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -41,15 +41,12 @@ def _newest(rows: DataFrame) -> DataFrame:
 
 
 def current_version(spark: SparkSession, table: str) -> tuple[int | None, DataFrame | None]:
-    """The newest committed snapshot number of the table and its rows (None when empty)."""
+    """Number and rows of the table's last finished merge (None when there is none)."""
     try:
-        all_versions = spark.read.parquet(table)
+        last = spark.read.schema("version long, folder string").parquet(f"{table}/commits").orderBy(F.desc("version")).first()
     except AnalysisException:
-        return None, None
-    top = all_versions.agg(F.max("version")).first()[0]
-    if top is None:
-        return None, None
-    return top, all_versions.filter(F.col("version") == top).drop("version")
+        last = None
+    return (last.version, spark.read.parquet(f"{table}/{last.folder}")) if last else (None, None)
 
 
 def merge_batch(spark: SparkSession, table: str, batch: DataFrame) -> int:
@@ -57,14 +54,17 @@ def merge_batch(spark: SparkSession, table: str, batch: DataFrame) -> int:
     version, current = current_version(spark, table)
     incoming = _prepared(batch)
     rows = incoming if current is None else current.unionByName(incoming)
-    nxt = 0 if version is None else version + 1
-    _newest(rows).write.mode("overwrite").parquet(f"{table.rstrip('/')}/version={nxt}")
-    return nxt
+    following = 0 if version is None else version + 1
+    folder = f"version-{following}-{uuid.uuid4().hex[:12]}"
+    _newest(rows).write.parquet(f"{table}/{folder}")
+    done = spark.range(1).select(F.lit(following).cast("long").alias("version"), F.lit(folder).alias("folder"))
+    done.coalesce(1).write.mode("append").parquet(f"{table}/commits")
+    return following
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """The standing table: one cleaned row per voter, as of the newest committed version."""
+    """The standing table: one cleaned row per voter, as of the last finished merge."""
     _, current = current_version(spark, table)
     if current is None:
-        raise ValueError(f"no committed version under {table}")
+        raise ValueError(f"no finished merge under {table}")
     return current.select(*cleaning.STANDARD_COLUMNS)

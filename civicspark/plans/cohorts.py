@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cohorts as ops
 from ..sources.tables import Warehouse
-from .sql import exact_pct
 
 
 def cohort_sizes(spark: SparkSession, base: str) -> DataFrame:
@@ -50,67 +49,3 @@ def cohort_report(spark: SparkSession, base: str) -> DataFrame:
     """The monthly cohort report."""
     wh = Warehouse(spark, base)
     return ops.cohort_report(wh.voters, wh.ballots)
-
-
-_COHORT_CTES = f"""
-WITH sizes AS (
-  SELECT date_trunc('month', registration_date)::DATE AS cohort_month, party_affiliation,
-         count(*) AS total_registered,
-         count(*) FILTER (WHERE registration_status = 'ACTIVE') AS active,
-         count(*) FILTER (WHERE registration_status = 'INACTIVE') AS inactive,
-         count(*) FILTER (WHERE registration_status = 'CANCELLED') AS cancelled
-  FROM voters WHERE registration_date >= DATE '2016-01-01'
-  GROUP BY 1, 2
-), ret AS (
-  SELECT cohort_month, CAST(sum(total_registered) AS BIGINT) AS total_registered,
-         CAST(sum(active) AS BIGINT) AS active, CAST(sum(inactive) AS BIGINT) AS inactive,
-         CAST(sum(cancelled) AS BIGINT) AS cancelled
-  FROM sizes GROUP BY cohort_month
-), ret2 AS (
-  SELECT *, {exact_pct('active', 'total_registered')} AS retention_pct FROM ret
-), roll AS (
-  SELECT cohort_month, total_registered,
-         sum(total_registered) OVER w3 AS s3, count(total_registered) OVER w3 AS n3,
-         lag(total_registered) OVER w AS prev
-  FROM ret
-  WINDOW w AS (ORDER BY cohort_month), w3 AS (ORDER BY cohort_month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
-), flags AS (
-  SELECT cohort_month, total_registered, {exact_pct('s3', 'n3', 1, 1)} AS rolling_3mo_avg,
-         total_registered - prev AS mom_change, {exact_pct('total_registered - prev', 'prev')} AS mom_change_pct
-  FROM roll
-), flags2 AS (
-  SELECT *, CASE WHEN total_registered * 20 > CAST(round(rolling_3mo_avg * 10) AS BIGINT) * 3 THEN 'SPIKE'
-                 WHEN total_registered * 20 < CAST(round(rolling_3mo_avg * 10) AS BIGINT) THEN 'DROP'
-                 ELSE 'NORMAL' END AS volume_flag
-  FROM flags
-), voted AS (
-  SELECT date_trunc('month', v.registration_date)::DATE AS cohort_month, b.election_year, b.election_type,
-         count(DISTINCT b.voter_id) AS voters_voted
-  FROM ballots b JOIN voters v ON b.voter_id = v.voter_id
-  WHERE b.election_year IN (2018, 2020, 2022, 2024) AND v.registration_date >= DATE '2016-01-01'
-  GROUP BY 1, 2, 3
-), part AS (
-  SELECT v.cohort_month, v.election_year, v.election_type, v.voters_voted, r.total_registered,
-         {exact_pct('v.voters_voted', 'r.total_registered')} AS participation_pct
-  FROM voted v JOIN ret r ON v.cohort_month = r.cohort_month
-), wide AS (
-  SELECT f.cohort_month,
-    max(CASE WHEN p.election_year = 2020 THEN p.participation_pct END) AS turnout_2020_general,
-    max(CASE WHEN p.election_year = 2022 THEN p.participation_pct END) AS turnout_2022_general,
-    max(CASE WHEN p.election_year = 2024 THEN p.participation_pct END) AS turnout_2024_general
-  FROM flags f LEFT JOIN part p ON f.cohort_month = p.cohort_month AND p.election_type = 'GENERAL'
-  GROUP BY f.cohort_month
-)
-"""
-
-COHORT_SIZES_SQL = _COHORT_CTES + "SELECT * FROM sizes"
-COHORT_RETENTION_SQL = _COHORT_CTES + "SELECT * FROM ret2"
-REGISTRATION_VOLUME_FLAGS_SQL = _COHORT_CTES + "SELECT * FROM flags2"
-COHORT_VOTERS_SQL = _COHORT_CTES + "SELECT * FROM voted"
-COHORT_PARTICIPATION_SQL = _COHORT_CTES + "SELECT * FROM part"
-COHORT_TURNOUT_WIDE_SQL = _COHORT_CTES + "SELECT * FROM wide"
-COHORT_REPORT_SQL = _COHORT_CTES + """
-SELECT f.cohort_month, f.total_registered AS total_registrations, f.rolling_3mo_avg, f.mom_change,
-       f.mom_change_pct, r.retention_pct, f.volume_flag, w.turnout_2020_general, w.turnout_2022_general,
-       w.turnout_2024_general
-FROM flags2 f JOIN ret2 r ON f.cohort_month = r.cohort_month JOIN wide w ON f.cohort_month = w.cohort_month"""

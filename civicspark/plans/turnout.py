@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import registration
 from ..operators import turnout as ops
 from ..sources.tables import Warehouse
-from .sql import exact_pct
 
 
 def _precinct_and_district(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
@@ -80,96 +79,3 @@ def turnout_report(spark: SparkSession, base: str) -> DataFrame:
     """District turnout of 2024 with the prior-cycle change and the number of lagging precincts."""
     wh = Warehouse(spark, base)
     return ops.turnout_report(wh.voters, wh.districts, wh.ballots)
-
-
-_BASE_CTES = f"""
-WITH reg AS (
-  SELECT v.precinct_id, v.district_id, d.district_name, d.district_type, count(*) AS registered
-  FROM voters v JOIN districts d ON v.district_id = d.district_id
-  WHERE v.registration_status = 'ACTIVE'
-  GROUP BY v.precinct_id, v.district_id, d.district_name, d.district_type
-), bal AS (
-  SELECT precinct_id, election_year, election_type, count(ballot_id) AS ballots
-  FROM ballots WHERE election_year IN (2020, 2022, 2024)
-  GROUP BY precinct_id, election_year, election_type
-), pt AS (
-  SELECT r.precinct_id, r.district_id, r.district_name, r.district_type, b.election_year, b.election_type,
-         r.registered, b.ballots, {exact_pct('b.ballots', 'r.registered')} AS turnout_pct
-  FROM reg r JOIN bal b ON r.precinct_id = b.precinct_id
-), dt AS (
-  SELECT district_id, district_name, district_type, election_year, election_type,
-         CAST(sum(registered) AS BIGINT) AS total_registered, CAST(sum(ballots) AS BIGINT) AS total_ballots,
-         {exact_pct('sum(ballots)', 'sum(registered)')} AS district_turnout_pct
-  FROM pt GROUP BY district_id, district_name, district_type, election_year, election_type
-), pc AS (
-  SELECT *, lag(district_turnout_pct) OVER (PARTITION BY district_id, election_type ORDER BY election_year)
-            AS prior_cycle_turnout_pct
-  FROM dt
-), low AS (
-  SELECT p.precinct_id, p.district_id, p.election_type, p.turnout_pct, d.district_turnout_pct,
-         CASE WHEN p.turnout_pct * 100 < (d.district_turnout_pct - 10) * 100 THEN 'FLAG: Low Turnout' ELSE 'OK' END
-           AS flag
-  FROM pt p JOIN dt d ON p.district_id = d.district_id AND p.election_year = d.election_year
-       AND p.election_type = d.election_type
-  WHERE p.election_year = 2024
-), cnt AS (
-  SELECT d.district_id, d.election_type, count(l.flag) FILTER (WHERE l.flag = 'FLAG: Low Turnout') AS flagged_precincts
-  FROM dt d LEFT JOIN low l ON d.district_id = l.district_id AND d.election_type = l.election_type
-  WHERE d.election_year = 2024
-  GROUP BY d.district_id, d.election_type
-)
-"""
-
-REGISTERED_VOTERS_SQL = _BASE_CTES + "SELECT * FROM reg"
-BALLOTS_CAST_SQL = _BASE_CTES + "SELECT * FROM bal"
-PRECINCT_TURNOUT_SQL = _BASE_CTES + "SELECT * FROM pt"
-DISTRICT_TURNOUT_SQL = _BASE_CTES + "SELECT * FROM dt"
-PRIOR_CYCLE_CHANGE_SQL = _BASE_CTES + """
-SELECT district_id, election_year, election_type, district_turnout_pct, prior_cycle_turnout_pct,
-       round(district_turnout_pct - prior_cycle_turnout_pct, 2) AS turnout_change_pts
-FROM pc"""
-LOW_TURNOUT_PRECINCTS_SQL = _BASE_CTES + """
-SELECT precinct_id, district_id, election_type, turnout_pct, district_turnout_pct,
-       round(turnout_pct - district_turnout_pct, 2) AS turnout_gap, flag
-FROM low"""
-FLAGGED_PRECINCT_COUNTS_SQL = _BASE_CTES + "SELECT district_id, election_type, CAST(flagged_precincts AS BIGINT) AS flagged_precincts FROM cnt"
-TURNOUT_REPORT_SQL = _BASE_CTES + """
-SELECT pc.district_id, pc.district_name, pc.district_type, pc.election_year, pc.election_type,
-       pc.total_registered, pc.total_ballots, pc.district_turnout_pct, pc.prior_cycle_turnout_pct,
-       round(pc.district_turnout_pct - pc.prior_cycle_turnout_pct, 2) AS turnout_change_pts,
-       CAST(cnt.flagged_precincts AS BIGINT) AS flagged_precincts
-FROM pc JOIN cnt ON pc.district_id = cnt.district_id AND pc.election_type = cnt.election_type
-WHERE pc.election_year = 2024"""
-
-PRECINCT_TURNOUT_CHANGE_SQL = _BASE_CTES + """
-SELECT precinct_id, district_id, district_name,
-       max(turnout_pct) FILTER (WHERE election_year = 2020) AS turnout_2020,
-       max(turnout_pct) FILTER (WHERE election_year = 2024) AS turnout_2024,
-       round(max(turnout_pct) FILTER (WHERE election_year = 2024) - max(turnout_pct) FILTER (WHERE election_year = 2020), 2)
-         AS change_pts
-FROM pt WHERE election_type = 'GENERAL' AND election_year IN (2020, 2024)
-GROUP BY precinct_id, district_id, district_name
-HAVING count(*) FILTER (WHERE election_year = 2020) > 0 AND count(*) FILTER (WHERE election_year = 2024) > 0"""
-
-PARTY_REGISTRATION_SHARE_SQL = """
-WITH c AS (
-  SELECT district_id, party_affiliation, count(*) AS voters FROM voters WHERE registration_status = 'ACTIVE'
-  GROUP BY district_id, party_affiliation
-), t AS (SELECT *, sum(voters) OVER (PARTITION BY district_id) AS district_voters FROM c)
-SELECT t.district_id, d.district_name, d.district_type, t.party_affiliation, t.voters,
-       CAST(t.district_voters AS BIGINT) AS district_voters, """ + exact_pct("t.voters", "t.district_voters") + """ AS share_pct
-FROM t JOIN districts d ON t.district_id = d.district_id"""
-
-BALLOTS_OUTSIDE_HOME_PRECINCT_SQL = """
-WITH j AS (
-  SELECT v.district_id, b.election_year, b.election_type, b.precinct_id, v.precinct_id AS home
-  FROM ballots b JOIN voters v ON b.voter_id = v.voter_id
-), g AS (
-  SELECT district_id, election_year, election_type, count(*) AS ballots,
-         count(*) FILTER (WHERE precinct_id IS NOT NULL AND precinct_id <> home) AS elsewhere,
-         count(*) FILTER (WHERE precinct_id IS NULL) AS no_precinct
-  FROM j GROUP BY district_id, election_year, election_type
-)
-SELECT g.district_id, d.district_name, g.election_year, g.election_type, g.ballots, g.elsewhere, g.no_precinct,
-       """ + exact_pct("g.elsewhere", "g.ballots") + """ AS elsewhere_pct
-FROM g JOIN districts d ON g.district_id = d.district_id"""

@@ -42,3 +42,11 @@ def test_cleaning_is_idempotent(spark, sf01):
     once = cleaning.clean_voter_file(spark, sf01)
     twice = ops.clean_voter_file(once.withColumn("registration_date", F.col("registration_date").cast("string")))
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_blank_zip_stays_as_it_is_in_the_newest_rows(spark):
+    # made-up export rows
+    row = {c: "x" for c in ops.STANDARD_COLUMNS} | {"registration_date": "2024-01-05", "zip_code": "  ", "district_name": "NA"}
+    raw = spark.createDataFrame([tuple(row.values())], list(row))
+    kept = ops.keep_latest(raw).first()
+    assert kept.zip_code == "  " and kept.district_name is None

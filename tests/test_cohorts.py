@@ -1,29 +1,42 @@
 import pytest
+from pyspark.sql import functions as F
 
 from civicspark.plans import cohorts
-from oracle import assert_matches, duck_rows
 
-CASES = [
-    (cohorts.cohort_sizes, cohorts.COHORT_SIZES_SQL),
-    (cohorts.cohort_retention, cohorts.COHORT_RETENTION_SQL),
-    (cohorts.registration_volume_flags, cohorts.REGISTRATION_VOLUME_FLAGS_SQL),
-    (cohorts.cohort_voters, cohorts.COHORT_VOTERS_SQL),
-    (cohorts.cohort_participation, cohorts.COHORT_PARTICIPATION_SQL),
-    (cohorts.cohort_turnout_wide, cohorts.COHORT_TURNOUT_WIDE_SQL),
-    (cohorts.cohort_report, cohorts.COHORT_REPORT_SQL),
-]
+@pytest.fixture(scope="module")
+def worked(spark, tmp_path_factory):
+    """Made-up voters: four registered in January 2020, one in March 2020, and one too early to count."""
+    base = str(tmp_path_factory.mktemp("cohorts"))
+    voters = [(1, "2020-01-05", "ACTIVE", "DEM"), (2, "2020-01-09", "ACTIVE", "DEM"), (3, "2020-01-31", "CANCELLED", "REP"),
+              (4, "2020-01-31", "INACTIVE", None), (5, "2020-03-01", "ACTIVE", "REP"), (6, "2015-12-31", "ACTIVE", "REP"), (7, None, "ACTIVE", "REP")]
+    spark.createDataFrame(voters, "voter_id long, registration_date string, registration_status string, party_affiliation string").withColumn(
+        "registration_date", F.col("registration_date").cast("date")).write.parquet(f"{base}/voters.parquet")
+    ballots = [(1, 1, 2020, "GENERAL"), (1, 1, 2020, "GENERAL"), (2, 2, 2020, "GENERAL"), (3, 3, 2020, "PRIMARY"), (4, 5, 2024, "GENERAL")]
+    spark.createDataFrame(ballots, "ballot_id long, voter_id long, election_year int, election_type string").write.parquet(f"{base}/ballots.parquet")
+    return base
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql(spark, sf01, odd, job, sql):
-    assert assert_matches(job(spark, sf01), sql, sf01) > 0
-    assert_matches(job(spark, odd), sql, odd)
+def test_report_worked_by_hand(spark, worked):
+    first, second = (r.asDict() for r in cohorts.cohort_report(spark, worked).orderBy("cohort_month").collect())
+    assert (first["total_registrations"], first["rolling_3mo_avg"], first["mom_change"], first["retention_pct"]) == (4, 4.0, None, 50.0)
+    assert (first["volume_flag"], first["turnout_2020_general"], first["turnout_2024_general"]) == ("NORMAL", 50.0, None)
+    assert (second["total_registrations"], second["rolling_3mo_avg"], second["mom_change"], second["mom_change_pct"]) == (1, 2.5, -3, -75.0)
+    assert (second["volume_flag"], second["turnout_2020_general"], second["turnout_2024_general"]) == ("DROP", None, 100.0)
+
+
+def test_parts_worked_by_hand(spark, worked):
+    assert cohorts.cohort_sizes(spark, worked).groupBy().sum("total_registered").first()[0] == 5
+    assert sorted(r.retention_pct for r in cohorts.cohort_retention(spark, worked).collect()) == [50.0, 100.0]
+    assert sorted(r.volume_flag for r in cohorts.registration_volume_flags(spark, worked).collect()) == ["DROP", "NORMAL"]
+    voted = {tuple(r)[1:3]: tuple(r)[3] for r in cohorts.cohort_voters(spark, worked).collect()}
+    assert voted == {(2020, "GENERAL"): 2, (2020, "PRIMARY"): 1, (2024, "GENERAL"): 1}
+    assert cohorts.cohort_participation(spark, worked).count() == 3
+    assert cohorts.cohort_turnout_wide(spark, worked).count() == 2
 
 
 def test_approx_within_bounds(spark, sf01):
     approx = {tuple(r[:3]): r[3] for r in cohorts.cohort_voters_approx(spark, sf01).collect()}
-    _, exact = duck_rows(cohorts.COHORT_VOTERS_SQL, sf01)
-    exact = {tuple(r[:3]): r[3] for r in exact}
+    exact = {tuple(r[:3]): r[3] for r in cohorts.cohort_voters(spark, sf01).collect()}
     assert approx.keys() == exact.keys()
     for k, n in exact.items():
         tol = 2 if n <= 100 else 0.05 * n

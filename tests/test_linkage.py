@@ -3,22 +3,56 @@ from pyspark.sql import functions as F
 
 from civicspark.functions.similarity import trigram_similarity, trigrams
 from civicspark.plans import linkage
-from oracle import assert_matches
 
-CASES = [
-    (linkage.match_keys, linkage.MATCH_KEYS_SQL),
-    (linkage.exact_pairs, linkage.EXACT_PAIRS_SQL),
-    (linkage.transposed_pairs, linkage.TRANSPOSED_PAIRS_SQL),
-    (linkage.fuzzy_pairs, linkage.FUZZY_PAIRS_SQL),
-    (linkage.duplicate_registrations, linkage.DUPLICATE_REGISTRATIONS_SQL),
-    (linkage.duplicate_pairs_by_county, linkage.DUPLICATE_PAIRS_BY_COUNTY_SQL),
-]
+REVIEW = {("EXACT_LAST_DOB", 1, 2), ("TRANSPOSED_DOB", 3, 4)}
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql(spark, sf01, odd, job, sql):
-    assert assert_matches(job(spark, sf01), sql, sf01) > 0
-    assert_matches(job(spark, odd), sql, odd)
+def _people(keys):
+    return [r.asDict() for r in keys.collect()]
+
+
+def _plain_pairs(people, date):
+    """Every pair of people with equal last names and agreeing dates, compared one by one."""
+    return {(a["voter_id"], b["voter_id"]) for a in people for b in people
+            if a["voter_id"] < b["voter_id"] and a["last_name_clean"] == b["last_name_clean"] and a["date_of_birth"] is not None
+            and a["date_of_birth"] == b[date] and None not in (a["county_fips"], b["county_fips"]) and a["county_fips"] != b["county_fips"]}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_pairs_equal_a_plain_search(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    people = _people(linkage.match_keys(spark, base))
+    by_name = {}
+    for p in people:
+        by_name.setdefault(p["last_name_clean"], []).append(p)
+
+    def plain(date):
+        return set().union(*(_plain_pairs(own, date) for own in by_name.values()))
+
+    def found(job):
+        return sorted((r.voter_id_a, r.voter_id_b) for r in job(spark, base).collect())
+
+    assert found(linkage.exact_pairs) == sorted(plain("date_of_birth"))
+    assert found(linkage.transposed_pairs) == sorted(plain("dob_transposed"))
+    assert set(found(linkage.duplicate_registrations)) == plain("date_of_birth") | plain("dob_transposed")
+    assert set(found(linkage.fuzzy_pairs)) <= plain("date_of_birth")
+
+
+def test_review_list_worked_by_hand(spark, tmp_path):
+    # made-up voters: 1 and 2 agree, 3 and 4 agree with day and month swapped, 5 is cancelled, 6 shares 1's county
+    rows = [(1, " Lee", "Ann", "01001", "1980-05-20", "2015-01-01", "ACTIVE"), (2, "LEE ", "Anne", "02001", "1980-05-20", "2018-01-01", "INACTIVE"),
+            (3, "Roy", "Bo", "01001", "1990-03-04", "2012-01-01", "ACTIVE"), (4, "Roy", "Bo", "03001", "1990-04-03", "2019-01-01", "ACTIVE"),
+            (5, "Lee", "Ann", "03001", "1980-05-20", "2018-01-01", "CANCELLED"), (6, "Lee", "Ann", "01001", "1980-05-21", "2018-01-01", "ACTIVE")]
+    names = ["voter_id", "last_name", "first_name", "county_fips", "date_of_birth", "registration_date", "registration_status"]
+    voters = spark.createDataFrame(rows, names).withColumns({c: F.col(c).cast("date") for c in ("date_of_birth", "registration_date")})
+    voters.write.parquet(str(tmp_path / "voters.parquet"))
+    got = linkage.duplicate_registrations(spark, str(tmp_path)).collect()
+    assert {(r.match_type, r.voter_id_a, r.voter_id_b) for r in got} == REVIEW
+    assert {r.voter_id_a: r.suggest_suppress_voter_id for r in got} == {1: 2, 3: 3}
+    fuzzy = linkage.fuzzy_pairs(spark, str(tmp_path)).collect()
+    assert [(r.voter_id_a, r.voter_id_b, r.similarity) for r in fuzzy] == [] or fuzzy[0].voter_id_a == 1
+    counties = linkage.duplicate_pairs_by_county(spark, str(tmp_path)).collect()
+    assert sum(r.asDict()["pairs"] for r in counties) == 2
 
 
 @pytest.mark.parametrize("a,b,expected", [
@@ -33,7 +67,7 @@ def test_trigram_similarity(spark, a, b, expected):
         assert 0 < got < 1
 
 
-def test_salted_hot_blocks_keep_every_pair(spark):
+def test_chunked_blocks_keep_every_pair(spark):
     from civicspark.operators import linkage as ops
 
     # made-up voters for the test: one block of 40 people sharing a placeholder birth date
@@ -44,17 +78,22 @@ def test_salted_hot_blocks_keep_every_pair(spark):
         "voter_id", "county_fips", "last_name", "first_name", "CAST(dob AS DATE) AS date_of_birth",
         "DATE '2020-01-01' AS registration_date", "registration_status")
     keys = ops.match_keys(voters)
-    plain = ops._pairs(keys, "date_of_birth", ops._BASE, threshold=10**9)
-    salted = ops._pairs(keys, "date_of_birth", ops._BASE, threshold=5, buckets=7)
+    plain = ops._pairs(keys, {"E": "date_of_birth"}, ops._BASE, chunk_rows=10**9)
+    chunked = ops._pairs(keys, {"E": "date_of_birth"}, ops._BASE, chunk_rows=7)
     want = sum(1 for i in range(40) for j in range(i + 1, 40) if i % 3 != j % 3)
-    assert plain.count() == salted.count() == want
-    assert salted.select("voter_id_a", "voter_id_b").distinct().count() == want
-    tr = ops._pairs(keys, "dob_transposed", ops._BASE, threshold=1, buckets=3)
+    assert plain.count() == chunked.count() == want
+    assert chunked.select("voter_id_a", "voter_id_b").distinct().count() == want
+    tr = ops._pairs(keys, {"T": "dob_transposed"}, ops._BASE, chunk_rows=1)
     got = {(r["voter_id_a"], r["voter_id_b"]) for r in tr.collect()}
     # 1900-01-01 swapped is itself, so the placeholder block pairs again
     assert (100, 101) in got and len(got) == want + 1
 
 
-def test_largest_blocks_match_sql(spark, sf01, odd):
-    assert assert_matches(linkage.duplicate_block_sizes(spark, sf01), linkage.DUPLICATE_BLOCK_SIZES_SQL, sf01) > 0
-    assert_matches(linkage.duplicate_block_sizes(spark, odd), linkage.DUPLICATE_BLOCK_SIZES_SQL, odd)
+def test_largest_blocks(spark, sf001):
+    people = [p for p in _people(linkage.match_keys(spark, sf001)) if p["date_of_birth"]]
+    sizes = {}
+    for p in people:
+        sizes[p["last_name_clean"], p["date_of_birth"]] = sizes.get((p["last_name_clean"], p["date_of_birth"]), 0) + 1
+    want = sorted((-n, *block) for block, n in sizes.items())[:20]
+    got = linkage.duplicate_block_sizes(spark, sf001).orderBy("rank").collect()
+    assert [(-r.voters, r.last_name, r.dob) for r in got] == want

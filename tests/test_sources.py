@@ -44,3 +44,24 @@ def test_review_list_equals_best_of_all_candidates(spark, sf01, odd):
         brute = linkage.suggest_suppression(linkage.best_match_per_pair(linkage.all_candidate_pairs(keys)))
         fast = linkage.duplicate_registrations(voters)
         assert brute.exceptAll(fast).count() == 0 and fast.exceptAll(brute).count() == 0
+
+
+def test_files_of_one_name_in_two_folders_are_both_read(spark, tmp_path):
+    from civicspark.operators.census import acs_table
+    from civicspark.sources.text import read_acs_files
+
+    # made-up responses; the second repeats a header name and has a short row
+    for year, payload in (("2021", '[["NAME","B01001_001E","state","county"],["A","10","01","001"]]'),
+                          ("2022", '[["NAME","B01001_001E","B01001_001E","state","county"],["B","20","20","01","003"],["C","30"]]')):
+        (tmp_path / year).mkdir()
+        (tmp_path / year / "county.json").write_text(payload)
+    rows = acs_table(read_acs_files(spark, f"{tmp_path}/*/county.json", "county")).collect()
+    assert {(r.name, r.total_population, r.fips) for r in rows} == {("A", 10.0, "01001"), ("B", 20.0, "01003"), ("C", 30.0, None)}
+
+
+def test_nested_columns_are_written_as_json_text(spark, tmp_path):
+    from civicspark.sources.text import read_text_table, write_csv
+
+    df = spark.sql("SELECT 1 AS id, array(1, 2) AS list, map('a', 1) AS pairs, named_struct('x', 1) AS geometry")
+    row = read_text_table(spark, write_csv(df, f"{tmp_path}/out")).first()
+    assert row.asDict() == {"id": "1", "list": "[1,2]", "pairs": '{"a":1}'}
