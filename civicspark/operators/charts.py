@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import nan_to_null
 from .ordering import ROW_INDEX, equal_count_bucket, global_row_index
+from .validation import filter_universe
 
 QUARTILE_LABELS = ["Q1 (Lowest)", "Q2", "Q3", "Q4 (Highest)"]
 FLIP_PARTIES = ["DEM", "REP", "IND"]
@@ -82,8 +83,27 @@ def district_turnout_trend(voters: DataFrame, ballots: DataFrame, districts: Dat
     )
 
 
-def turnout_band(trend: DataFrame, election_type: str = "GENERAL") -> DataFrame:
-    """Per year: mean district turnout, sample SD and the band one SD either side."""
+def turnout_vs_peers(trend: DataFrame, districts: DataFrame, names: list[str] | None = None,
+                     election_type: str = "GENERAL") -> DataFrame:
+    """Each district's turnout rate beside the mean and spread of the districts of its own type and year.
+
+    ``names`` limits both the rows and their peers to those districts.
+    """
+    rows = filter_universe(trend, types=[election_type]).join(districts.select("district_id", "district_type"), "district_id")
+    if names is not None:
+        rows = rows.filter(F.col("district_name").isin(names))
+    peers = Window.partitionBy("election_year", "district_type")
+    mean, spread = F.avg("turnout_rate").over(peers), F.stddev_samp("turnout_rate").over(peers)
+    return rows.select(
+        "district_id", "district_name", "district_type", "election_year", "turnout_rate", mean.alias("mean_turnout"),
+        spread.alias("sd_turnout"), (mean - spread).alias("lower"), (mean + spread).alias("upper"),
+    )
+
+
+def turnout_band(trend: DataFrame, election_type: str = "GENERAL", names: list[str] | None = None) -> DataFrame:
+    """Per year: mean district turnout, sample SD and the band one SD either side, over all districts or ``names``."""
+    if names is not None:
+        trend = trend.filter(F.col("district_name").isin(names))
     g = trend.filter(F.col("election_type") == election_type).groupBy("election_year").agg(
         F.avg("turnout_rate").alias("mean_turnout"),
         F.stddev_samp("turnout_rate").alias("sd_turnout"),

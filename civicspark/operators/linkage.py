@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.similarity import trigram_similarity, trigrams
+from ..session import checkpoint_root
+from .components import connected_components
 
 EXACT = "EXACT_LAST_DOB"
 TRANSPOSED = "TRANSPOSED_DOB"
@@ -187,6 +189,26 @@ def duplicate_registrations(voters: DataFrame) -> DataFrame:
     return suggest_suppression(_review_columns(once))
 
 
+def duplicate_groups(review: DataFrame) -> DataFrame:
+    """Registrations of one person: every voter of a pair with its group and the registration to keep.
+
+    Voters linked directly or through others form a group, named by its smallest id. An active
+    registration is kept before an inactive one, then the latest, then the smallest id.
+    """
+    checkpoint_root(review.sparkSession)
+    pairs = review.select(*[c for s in "ab" for c in (f"voter_id_{s}", f"status_{s}", f"reg_date_{s}")]).checkpoint()
+    sides = [pairs.select(F.col(f"voter_id_{s}").alias("voter_id"), F.col(f"status_{s}").alias("status"),
+                          F.col(f"reg_date_{s}").alias("registered")) for s in "ab"]
+    groups = connected_components(pairs, "voter_id_a", "voter_id_b")
+    members = sides[0].union(sides[1]).distinct().join(groups.withColumnRenamed("node", "voter_id"), "voter_id")
+    age = F.coalesce(-F.unix_date("registered"), F.lit(2**31 - 1))
+    best = members.groupBy("component").agg(
+        F.count("*").alias("group_size"), F.min(F.struct(F.col("status") != "ACTIVE", age, "voter_id"))["voter_id"].alias("keep_voter_id"))
+    return members.join(best, "component").select(
+        "voter_id", F.col("component").alias("group_id"), "group_size", "keep_voter_id",
+        (F.col("voter_id") == F.col("keep_voter_id")).alias("keep"))
+
+
 def order_review_list(pairs: DataFrame) -> DataFrame:
     """Match type in preference order, then last name and birth date."""
     levels = F.array(*[F.lit(x) for x in MATCH_ORDER])

@@ -33,9 +33,14 @@ def district_turnout_trend(spark: SparkSession, base: str) -> DataFrame:
     return ops.district_turnout_trend(wh.voters, wh.ballots, wh.districts)
 
 
-def turnout_band(spark: SparkSession, base: str) -> DataFrame:
-    """Per general-election year: mean district turnout and one SD either side."""
-    return ops.turnout_band(district_turnout_trend(spark, base))
+def turnout_band(spark: SparkSession, base: str, names: list[str] | None = None) -> DataFrame:
+    """Per general-election year: mean turnout of all districts, or of those in ``names``, and one SD either side."""
+    return ops.turnout_band(district_turnout_trend(spark, base), names=names)
+
+
+def district_turnout_vs_peers(spark: SparkSession, base: str, names: list[str] | None = None) -> DataFrame:
+    """Each district's general-election turnout beside the districts of its own type."""
+    return ops.turnout_vs_peers(district_turnout_trend(spark, base), Warehouse(spark, base).districts, names)
 
 
 def precinct_flips(spark: SparkSession, base: str) -> DataFrame:

@@ -33,6 +33,11 @@ def duplicate_registrations(spark: SparkSession, base: str) -> DataFrame:
     return ops.duplicate_registrations(Warehouse(spark, base).voters)
 
 
+def duplicate_voter_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Possible duplicate registrations resolved into persons, with the one registration to keep."""
+    return ops.duplicate_groups(duplicate_registrations(spark, base))
+
+
 def duplicate_pairs_by_county(spark: SparkSession, base: str) -> DataFrame:
     """Possible duplicates per county pair and match type."""
     return ops.pairs_by_county(duplicate_registrations(spark, base))

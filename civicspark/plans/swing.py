@@ -14,6 +14,11 @@ def party_totals(spark: SparkSession, base: str) -> DataFrame:
     return ops.party_totals(wh.election_results, wh.precincts, wh.districts)
 
 
+def certified_results(spark: SparkSession, base: str) -> DataFrame:
+    """Certified vote counts: the latest report of each precinct, election and party."""
+    return ops.certified_results(Warehouse(spark, base).election_results)
+
+
 def two_party_margin(spark: SparkSession, base: str) -> DataFrame:
     """DEM and REP side by side per precinct and year, with shares and the DEM margin."""
     wh = Warehouse(spark, base)
