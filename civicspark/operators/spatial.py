@@ -1,21 +1,19 @@
 """Boundary-layer jobs: projection, areas, centroids, WKT, and the precinct-to-district
 overlay with its crosswalk.
 
-The overlay needs no clipped shapes, only shared areas. With shells counter-clockwise and
-holes clockwise, the indicator of a region at (x, y) is the sum over its boundary edges
-above y that span x of sigma = -sign(dx). The area of the intersection of two regions is
-then the sum over pairs of x-overlapping edges, one from each region, of
-
-    sigma_e * sigma_f * integral over the shared x-range of (min(y_e(x), y_f(x)) - y0)+ dx
-
-where y0 is the lowest y of the precinct. This is exact for concave, holed and multi-part
-shapes and is a join plus a sum. Candidate precinct/district pairs come first from
-overlapping bounding boxes (a grid-cell equi-join and a distinct). Each candidate
-district's rings are then clipped to the precinct's box (Sutherland-Hodgman against a
-rectangle, exact in area for concave rings): district boundary far above the precinct
-becomes a segment along the box top, which carries the same coverage. The edge pairs of a
-candidate pair are therefore local, about (precinct edges) x (district edges inside the
-box), and are generated and summed per pair without any wider fan-out.
+Both layers are first cut into square grid tiles, every ring by itself, so that a district
+outline is never copied to the precincts it meets: the two layers join on the tile, and a task
+sees only the boundary inside it. A ring is clipped to its tile by Sutherland-Hodgman, which is
+exact in area for concave rings.
+
+Within a tile only areas are needed, not shapes. With shells counter-clockwise and holes
+clockwise, the indicator of a region at (x, y) is the sum over its boundary edges above y that
+span x of sigma = -sign(dx). The area shared by two rings is then the sum over pairs of
+x-overlapping edges, one from each ring, of
+
+    sigma_e * sigma_f * integral over the shared x-range of (min(y_e(x), y_f(x)) - y0) dx
+
+where y0 is the lower side of the tile. This holds for concave, holed and multi-part shapes.
 """
 
 from __future__ import annotations
@@ -28,7 +26,8 @@ from ..functions.geometry import (
 )
 from ..functions.numeric import round_even
 
-CANDIDATE_CELL = 20000.0
+# Side of an overlay tile in metres.
+TILE = 4000.0
 MIN_PIECE_SQM = 1.0
 NOISE_SQM = 1e-6
 
@@ -73,32 +72,6 @@ def rings(layer: DataFrame, key: str, geom: str = "geometry") -> DataFrame:
     return r.withColumn("_orient", F.when(F.col("_area") > 0, F.lit(1)).otherwise(F.lit(-1)) * role).drop("_area")
 
 
-def ring_edges(r: DataFrame, keys: list[str], ring: str = "_v") -> DataFrame:
-    """One row per non-vertical edge of each ring: keys, endpoints, sigma and ranges."""
-    zipped = _let(F.col(ring), lambda v: F.arrays_zip(F.slice(v, 1, F.size(v) - 1).alias("a"),
-                                                      F.slice(v, 2, F.size(v) - 1).alias("b")))
-    pairs = r.select(*keys, "_orient", F.explode(zipped).alias("_e"))
-    e = pairs.select(
-        *keys, F.col("_e.a.x").alias("x1"), F.col("_e.a.y").alias("y1"), F.col("_e.b.x").alias("x2"),
-        F.col("_e.b.y").alias("y2"), "_orient",
-    ).filter(F.col("x1") != F.col("x2"))
-    return e.select(
-        *keys, "x1", "y1", "x2", "y2",
-        (-F.signum(F.col("x2") - F.col("x1")) * F.col("_orient")).cast("int").alias("sigma"),
-        F.least("x1", "x2").alias("xmin"), F.greatest("x1", "x2").alias("xmax"),
-        F.least("y1", "y2").alias("ymin"), F.greatest("y1", "y2").alias("ymax"),
-    )
-
-
-def edges(layer: DataFrame, key: str, geom: str = "geometry") -> DataFrame:
-    """One row per non-vertical boundary edge: key, endpoints, sigma and x/y ranges.
-
-    Rings are re-oriented logically (shells counter-clockwise, holes clockwise) by the sign
-    of their area, so input orientation does not matter.
-    """
-    return ring_edges(rings(layer, key, geom), [key])
-
-
 def _let(value: Column, body) -> Column:
     """``body(v)`` with ``value`` bound once to the lambda variable ``v``: the value's
     expression is not repeated however often the body uses it."""
@@ -137,111 +110,80 @@ def _at_y(y: Column):
     return cut
 
 
-def clip_rings_to_box(r: DataFrame, x0: str, x1: str, y0: str, y1: str, ring: str = "_v") -> DataFrame:
-    """Each ring clipped to its row's box (a convex window, so the clipped ring's area and
-    boundary are exact even for concave rings; orientation is kept). Passes are separate
-    columns so that no pass repeats the expression of the one before."""
-    stages = [
-        (lambda p: p["x"] >= F.col(x0), _at_x(F.col(x0))),
-        (lambda p: p["x"] <= F.col(x1), _at_x(F.col(x1))),
-        (lambda p: p["y"] >= F.col(y0), _at_y(F.col(y0))),
-        (lambda p: p["y"] <= F.col(y1), _at_y(F.col(y1))),
-    ]
-    out = r.withColumn("_clip", F.slice(F.col(ring), 1, F.size(ring) - 1))
-    for inside, cut in stages:
-        out = out.withColumn("_clip", _clip_stage(F.col("_clip"), inside, cut))
-    closed = _let(F.col("_clip"), lambda q: F.when(F.size(q) >= 3, F.concat(q, F.array(F.get(q, 0)))))
-    # a ring left with fewer than three vertices becomes null and yields no edges
-    return out.withColumn(ring, closed).drop("_clip")
+def _cut_into_strips(pieces: DataFrame, axis: str, strip: str, size: float) -> DataFrame:
+    """Each open ring ``_v`` cut along one axis into strips of width ``size``, numbered ``strip``.
 
+    The outer explode keeps Spark from evaluating the cuts a second time in a filter of its own.
+    """
+    first, last = (F.floor(end(f"_v.{axis}") / size).cast("long") for end in (F.array_min, F.array_max))
+    cut_at = _at_x if axis == "x" else _at_y
 
-def _line_at(x1: Column, y1: Column, x2: Column, y2: Column, x: Column) -> Column:
-    return y1 + (y2 - y1) * (x - x1) / (x2 - x1)
+    def cut(number: Column) -> Column:
+        low, high = number * F.lit(size), (number + 1) * F.lit(size)
+        above = _clip_stage(F.col("_v"), lambda p: p[axis] >= low, cut_at(low))
+        return F.struct(number.alias("number"), _clip_stage(above, lambda p: p[axis] <= high, cut_at(high)).alias("ring"))
 
+    kept = [c for c in pieces.columns if c != "_v"]
+    out = pieces.select(*kept, F.explode_outer(F.transform(F.sequence(first, last), cut)).alias("_strip"))
+    return out.filter(F.size("_strip.ring") >= 3).select(*kept, F.col("_strip.number").alias(strip), F.col("_strip.ring").alias("_v"))
 
-def _positive_part_integral(a: Column, b: Column, ga: Column, gb: Column) -> Column:
-    """Integral over [a, b] of max(g, 0) for g linear from ga to gb."""
-    both = (b - a) * (ga + gb) / 2.0
-    tri = (b - a) * F.pow(F.greatest(ga, gb), 2) / (2.0 * (F.abs(ga) + F.abs(gb)))
-    return F.when((ga >= 0) & (gb >= 0), both).when((ga <= 0) & (gb <= 0), F.lit(0.0)).otherwise(tri)
 
+def tiled_rings(ring_rows: DataFrame, size: float = TILE) -> DataFrame:
+    """Closed rings ``_v`` cut into the grid tiles (``_cx, _cy``) they touch; other columns are kept."""
+    pieces = ring_rows.withColumn("_v", F.slice("_v", 1, F.size("_v") - 1))
+    pieces = _cut_into_strips(_cut_into_strips(pieces, "x", "_cx", size), "y", "_cy", size)
+    return pieces.withColumn("_v", F.concat("_v", F.slice("_v", 1, 1)))
 
-def _bbox(layer: DataFrame, key: str) -> DataFrame:
-    pts = F.flatten(F.flatten(F.col("geometry")["parts"]))
-    return layer.filter(~is_empty(F.col("geometry"))).select(
-        F.col(key).alias(key),
-        F.array_min(F.transform(pts, lambda v: v["x"])).alias("_bx0"),
-        F.array_max(F.transform(pts, lambda v: v["x"])).alias("_bx1"),
-        F.array_min(F.transform(pts, lambda v: v["y"])).alias("_by0"),
-        F.array_max(F.transform(pts, lambda v: v["y"])).alias("_by1"),
-    )
 
+def _edge_pieces(layer: DataFrame, key: str, side: str, size: float) -> DataFrame:
+    """Per ring and tile: the non-vertical edges with their sigma, and the box around them."""
+    pieces = tiled_rings(rings(layer, key).select(F.col(key).alias(f"_{side}"), "_orient", "_v"), size)
+    ends = F.arrays_zip(F.slice("_v", 1, F.size("_v") - 1).alias("a"), F.slice("_v", 2, F.size("_v") - 1).alias("b"))
 
-def _cells(box: DataFrame, size: float) -> DataFrame:
-    def rng(lo, hi):
-        return F.sequence(F.floor(F.col(lo) / size).cast("long"), F.floor(F.col(hi) / size).cast("long"))
+    def edge(e: Column) -> Column:
+        x1, x2 = e["a"]["x"], e["b"]["x"]
+        return F.struct(x1.alias("x1"), e["a"]["y"].alias("y1"), x2.alias("x2"), e["b"]["y"].alias("y2"),
+                        (-F.signum(x2 - x1) * F.col("_orient")).alias("sigma"))
 
-    return box.withColumn("_cx", F.explode(rng("_bx0", "_bx1"))).withColumn("_cy", F.explode(rng("_by0", "_by1")))
+    box = [end(f"_v.{c}").alias(f"_{side}{c}{i}")
+           for c in "xy" for i, end in enumerate((F.array_min, F.array_max))]
+    return pieces.select(f"_{side}", "_cx", "_cy", *box,
+                         F.filter(F.transform(ends, edge), lambda e: e["sigma"] != 0).alias(f"_{side}_edges"))
 
 
-def candidate_pairs(precincts: DataFrame, districts: DataFrame, cell: float) -> DataFrame:
-    """Precinct and district pairs whose bounding boxes overlap, found by joining the grid
-    cells each box touches (an equi-join, then one distinct)."""
-    pb = _bbox(precincts, "_p")
-    db = _bbox(districts, "_d")
-    pc = _cells(pb, cell).select("_p", "_cx", "_cy", *[F.col(c).alias(f"p{c}") for c in ("_bx0", "_bx1", "_by0", "_by1")])
-    dc = _cells(db, cell).select("_d", "_cx", "_cy", *[F.col(c).alias(f"d{c}") for c in ("_bx0", "_bx1", "_by0", "_by1")])
-    j = pc.join(dc, ["_cx", "_cy"]).filter(
-        (F.col("p_bx0") < F.col("d_bx1")) & (F.col("d_bx0") < F.col("p_bx1"))
-        & (F.col("p_by0") < F.col("d_by1")) & (F.col("d_by0") < F.col("p_by1"))
-    )
-    return j.select("_p", "_d").distinct()
+def _line_at(x1: Column, y1: Column, x2: Column, y2: Column, x: Column) -> Column:
+    return y1 + (y2 - y1) * (x - x1) / (x2 - x1)
 
 
 def overlay_areas(precincts: DataFrame, districts: DataFrame, precinct_key: str = "geoid20",
-                  district_key: str = "district", cell: float = CANDIDATE_CELL) -> DataFrame:
+                  district_key: str = "district", cell: float = TILE) -> DataFrame:
     """Area shared by every precinct and district whose covered regions overlap (square
-    metres). Both layers must be in the same planar system.
-
-    Candidate pairs come from overlapping bounding boxes. Each candidate district's rings
-    are clipped to the precinct's box, so only edges inside the box take part; the
-    precinct's edges then meet the clipped edges of that one pair.
-    """
-    p_layer = precincts.withColumnRenamed(precinct_key, "_p")
-    d_layer = districts.withColumnRenamed(district_key, "_d")
-    cand = candidate_pairs(p_layer, d_layer, cell)
-    pbox = _bbox(p_layer, "_p")
-    d_rings = rings(d_layer, "_d").select("_d", "_orient", "_v")
-    boxed = cand.join(pbox, "_p").join(d_rings, "_d")
-    clipped = clip_rings_to_box(boxed, "_bx0", "_bx1", "_by0", "_by1")
-    de = ring_edges(clipped, ["_p", "_d", "_by0"])
-    pe = edges(p_layer, "_p").join(cand, "_p")
-    p = pe.select("_p", "_d", *[F.col(c).alias(f"f_{c}") for c in ("x1", "y1", "x2", "y2", "sigma", "xmin", "xmax")])
-    d = de.select("_p", "_d", F.col("_by0").alias("_y0"),
-                  *[F.col(c).alias(f"e_{c}") for c in ("x1", "y1", "x2", "y2", "sigma", "xmin", "xmax")])
-    j = p.join(d, ["_p", "_d"])
-    a = F.greatest(F.col("f_xmin"), F.col("e_xmin"))
-    b = F.least(F.col("f_xmax"), F.col("e_xmax"))
+    metres). Both layers must be in the same planar system; ``cell`` is the side of a tile."""
+    p = _edge_pieces(precincts, precinct_key, "p", cell)
+    d = _edge_pieces(districts, district_key, "d", cell)
+    met = p.join(d, ["_cx", "_cy"]).filter(
+        (F.col("_px0") < F.col("_dx1")) & (F.col("_dx0") < F.col("_px1"))
+        & (F.col("_py0") < F.col("_dy1")) & (F.col("_dy0") < F.col("_py1")))
+    y0 = F.col("_cy") * F.lit(cell)
+    j = met.select("_p", "_d", y0.alias("_y0"), "_d_edges", F.explode_outer("_p_edges").alias("_f"))
+    j = j.select("_p", "_d", "_y0", "_f", F.explode_outer("_d_edges").alias("_e"))
+    a = F.greatest(F.least("_f.x1", "_f.x2"), F.least("_e.x1", "_e.x2"))
+    b = F.least(F.greatest("_f.x1", "_f.x2"), F.greatest("_e.x1", "_e.x2"))
     j = j.withColumns({"_a": a, "_b": b}).filter(F.col("_a") < F.col("_b"))
-    y0 = F.col("_y0")
-
-    def ye(x):
-        return _line_at(F.col("e_x1"), F.col("e_y1") - y0, F.col("e_x2"), F.col("e_y2") - y0, x)
 
-    def yf(x):
-        return _line_at(F.col("f_x1"), F.col("f_y1") - y0, F.col("f_x2"), F.col("f_y2") - y0, x)
+    def height(edge: str, x: Column) -> Column:
+        e, base = F.col(edge), F.col("_y0")
+        return _line_at(e["x1"], e["y1"] - base, e["x2"], e["y2"] - base, x)
 
-    j = j.withColumns({"_ea": ye(F.col("_a")), "_eb": ye(F.col("_b")), "_fa": yf(F.col("_a")),
-                       "_fb": yf(F.col("_b"))})
-    da, db = F.col("_ea") - F.col("_fa"), F.col("_eb") - F.col("_fb")
-    cross = (da * db) < 0
+    j = j.withColumns({f"{edge}{x}": height(edge, F.col(x)) for edge in ("_e", "_f") for x in ("_a", "_b")})
+    da, db = F.col("_e_a") - F.col("_f_a"), F.col("_e_b") - F.col("_f_b")
     xc = F.col("_a") + (F.col("_b") - F.col("_a")) * da / (da - db)
-    yc = ye(xc)
-    ma, mb = F.least("_ea", "_fa"), F.least("_eb", "_fb")
-    whole = _positive_part_integral(F.col("_a"), F.col("_b"), ma, mb)
-    split = _positive_part_integral(F.col("_a"), xc, ma, yc) + _positive_part_integral(xc, F.col("_b"), yc, mb)
-    contrib = F.col("e_sigma") * F.col("f_sigma") * F.when(cross, split).otherwise(whole)
-    areas = j.groupBy("_p", "_d").agg(F.sum(contrib).alias("intersection_sqm"))
+    yc = height("_e", xc)
+    ma, mb = F.least("_e_a", "_f_a"), F.least("_e_b", "_f_b")
+    whole = (F.col("_b") - F.col("_a")) * (ma + mb) / 2
+    split = ((xc - F.col("_a")) * (ma + yc) + (F.col("_b") - xc) * (yc + mb)) / 2
+    shared = F.col("_e.sigma") * F.col("_f.sigma") * F.when(da * db < 0, split).otherwise(whole)
+    areas = j.groupBy("_p", "_d").agg(F.sum(shared).alias("intersection_sqm"))
     return areas.filter(F.col("intersection_sqm") > NOISE_SQM).select(
         F.col("_p").alias(precinct_key), F.col("_d").alias(district_key), "intersection_sqm"
     )
