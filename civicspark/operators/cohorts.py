@@ -49,7 +49,7 @@ def cohort_retention(sizes: DataFrame) -> DataFrame:
 def registration_volume_flags(retention: DataFrame, spike: float = 1.5, drop: float = 0.5) -> DataFrame:
     """Trailing three-row mean (1 dp), month-over-month change and SPIKE/DROP/NORMAL.
 
-    The input has one row per month, so the unpartitioned window is small.
+    The input has one row per month, so the unpartitioned window is small. Its other columns are kept.
     """
     w = Window.orderBy("cohort_month")
     frame = w.rowsBetween(-2, 0)
@@ -57,7 +57,7 @@ def registration_volume_flags(retention: DataFrame, spike: float = 1.5, drop: fl
     prev = F.lag(total).over(w)
     rolling = exact_ratio(F.sum(total).over(frame), F.count(total).over(frame), digits=1, scale=1)
     out = retention.select(
-        "cohort_month", "total_registered",
+        "*",
         rolling.alias("rolling_3mo_avg"),
         (total - prev).alias("mom_change"),
         exact_ratio(total - prev, prev).alias("mom_change_pct"),
@@ -118,18 +118,23 @@ def cohort_turnout_wide(months: DataFrame, participation: DataFrame, years=(2020
     return months.select("cohort_month").join(wide, "cohort_month", "left")
 
 
-def cohort_report(voters: DataFrame, ballots: DataFrame, since: str = SINCE) -> DataFrame:
-    """Monthly cohorts: volume, rolling mean, change, retention, flag and general turnout per year."""
-    retention = cohort_retention(cohort_sizes(voters, since))
-    flags = registration_volume_flags(retention)
-    part = cohort_participation(cohort_voters(ballots, voters, since=since), retention)
-    wide = cohort_turnout_wide(flags, part)
-    return (
-        flags.join(retention.select("cohort_month", "retention_pct"), "cohort_month")
-        .join(wide, "cohort_month", "left")
-        .select(
-            "cohort_month", F.col("total_registered").alias("total_registrations"), "rolling_3mo_avg",
-            "mom_change", "mom_change_pct", "retention_pct", "volume_flag", "turnout_2020_general",
-            "turnout_2022_general", "turnout_2024_general",
-        )
+def cohort_report(voters: DataFrame, ballots: DataFrame, since: str = SINCE, years=(2020, 2022, 2024)) -> DataFrame:
+    """Monthly cohorts: volume, rolling mean, change, retention, flag and general turnout per year.
+
+    Ballots are first reduced to one row per voter. Counting voters before months keeps repeated
+    registrations of one id from counting as several persons, on the partitioning of the join.
+    """
+    general = ballots.filter((F.col("election_type") == "GENERAL") & F.col("election_year").isin(list(years)))
+    voted = general.groupBy("voter_id").agg(*[F.max(F.col("election_year") == y).alias(f"voted_{y}") for y in years])
+    each = cohort_month(voters, since).join(voted, "voter_id", "left").groupBy("voter_id", "cohort_month").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("registration_status") == "ACTIVE").alias("active"),
+        *[F.max(f"voted_{y}").alias(f"voted_{y}") for y in years])
+    months = each.groupBy("cohort_month").agg(
+        F.sum("rows").alias("total_registered"), F.sum("active").alias("active"),
+        *[F.count_if(f"voted_{y}").alias(f"voted_{y}") for y in years])
+    total = F.col("total_registered")
+    return registration_volume_flags(months).select(
+        "cohort_month", total.alias("total_registrations"), "rolling_3mo_avg", "mom_change", "mom_change_pct",
+        exact_ratio(F.col("active"), total).alias("retention_pct"), "volume_flag",
+        *[exact_ratio(F.when(F.col(f"voted_{y}") > 0, F.col(f"voted_{y}")), total).alias(f"turnout_{y}_general") for y in years],
     )

@@ -20,7 +20,7 @@ def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
 
 def registration_volume_flags(spark: SparkSession, base: str) -> DataFrame:
     """Monthly volume, trailing mean, change and SPIKE/DROP/NORMAL flag."""
-    return ops.registration_volume_flags(cohort_retention(spark, base))
+    return ops.registration_volume_flags(cohort_retention(spark, base).select("cohort_month", "total_registered"))
 
 
 def cohort_voters(spark: SparkSession, base: str) -> DataFrame:

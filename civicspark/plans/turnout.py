@@ -3,18 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import registration
 from ..operators import turnout as ops
 from ..sources.tables import Warehouse
 
 
-def _precinct_and_district(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    wh = Warehouse(spark, base)
-    pt = ops.precinct_turnout(ops.registered_voters(wh.voters, wh.districts), ops.ballots_cast(wh.ballots))
-    return pt, ops.district_turnout(pt)
-
-
 def registered_voters(spark: SparkSession, base: str) -> DataFrame:
     """Active registered voters per precinct and district."""
     wh = Warehouse(spark, base)
@@ -28,17 +23,18 @@ def ballots_cast(spark: SparkSession, base: str) -> DataFrame:
 
 def precinct_turnout(spark: SparkSession, base: str) -> DataFrame:
     """Ballots over active registrations per precinct, district, year and type."""
-    return _precinct_and_district(spark, base)[0]
+    wh = Warehouse(spark, base)
+    return ops.precinct_turnout(ops.registered_voters(wh.voters, wh.districts), ops.ballots_cast(wh.ballots))
 
 
 def district_turnout(spark: SparkSession, base: str) -> DataFrame:
     """Summed ballots over summed registrations per district, year and type."""
-    return _precinct_and_district(spark, base)[1]
+    return ops.district_turnout(precinct_turnout(spark, base))
 
 
 def prior_cycle_change(spark: SparkSession, base: str) -> DataFrame:
     """Each district's previous-cycle turnout of the same type and the change in points."""
-    return ops.prior_cycle_change(_precinct_and_district(spark, base)[1]).select(
+    return ops.prior_cycle_change(district_turnout(spark, base)).select(
         "district_id", "election_year", "election_type", "district_turnout_pct", "prior_cycle_turnout_pct",
         "turnout_change_pts",
     )
@@ -46,21 +42,18 @@ def prior_cycle_change(spark: SparkSession, base: str) -> DataFrame:
 
 def low_turnout_precincts(spark: SparkSession, base: str) -> DataFrame:
     """2024 precincts more than 10 points below their district, flagged against the rest."""
-    pt, dt = _precinct_and_district(spark, base)
-    return ops.low_turnout_precincts(pt, dt)
+    return ops.low_turnout_precincts(precinct_turnout(spark, base))
 
 
 def flagged_precinct_counts(spark: SparkSession, base: str) -> DataFrame:
     """Low-turnout precincts per district and type in 2024, zero where none."""
-    pt, dt = _precinct_and_district(spark, base)
-    return ops.count_flagged(dt, ops.low_turnout_precincts(pt, dt)).select(
-        "district_id", "election_type", "flagged_precincts"
-    )
+    rows = precinct_turnout(spark, base).filter(F.col("election_year") == 2024)
+    return ops.count_flagged(rows).select("district_id", "election_type", "flagged_precincts")
 
 
 def precinct_turnout_change(spark: SparkSession, base: str) -> DataFrame:
     """General-election turnout of 2020 and 2024 per precinct and district, and the change."""
-    return ops.precinct_turnout_change(_precinct_and_district(spark, base)[0])
+    return ops.precinct_turnout_change(precinct_turnout(spark, base))
 
 
 def party_registration_share(spark: SparkSession, base: str) -> DataFrame:
@@ -79,3 +72,16 @@ def turnout_report(spark: SparkSession, base: str) -> DataFrame:
     """District turnout of 2024 with the prior-cycle change and the number of lagging precincts."""
     wh = Warehouse(spark, base)
     return ops.turnout_report(wh.voters, wh.districts, wh.ballots)
+
+
+def outreach_voter_list(spark: SparkSession, base: str) -> DataFrame:
+    """Contact list: active voters of low-turnout precincts who skipped the 2024 general election."""
+    wh = Warehouse(spark, base)
+    return ops.outreach_voters(wh.voters, wh.districts, wh.ballots)
+
+
+def write_outreach_voter_list(spark: SparkSession, base: str, out: str, mode: str = "errorifexists") -> str:
+    """Write the contact list at ``out`` as Parquet, one folder per district."""
+    rows = outreach_voter_list(spark, base)
+    rows.repartition("district_id", "precinct_id").write.mode(mode).partitionBy("district_id").parquet(out)
+    return out
