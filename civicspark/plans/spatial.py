@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import equality, reshape
 from ..operators import spatial as ops
+from ..operators.coverage import boundary_gaps
 from ..sources.tables import Warehouse
 
 
@@ -71,6 +72,12 @@ def precinct_uncovered_share(spark: SparkSession, base: str) -> DataFrame:
     return ops.uncovered_share(overlay_areas(spark, base), Warehouse(spark, base).precinct_shapes)
 
 
+def district_boundary_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Area per county that the draft district map leaves in no district."""
+    wh = Warehouse(spark, base)
+    return boundary_gaps(wh.precinct_shapes, wh.draft_district_shapes)
+
+
 def area_shares(spark: SparkSession, base: str) -> DataFrame:
     """Pieces over 1 m² with their square miles and share of the precinct."""
     return ops.area_shares(overlay_areas(spark, base), Warehouse(spark, base).precinct_shapes)

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 # The tables of the electoral warehouse.
 WAREHOUSE_TABLES = [
     "districts", "precincts", "voters", "ballots", "election_results", "raw_voter_rows",
-    "campaigns", "acs_responses", "precinct_shapes", "district_shapes", "precinct_stats",
-    "plan_populations",
+    "campaigns", "acs_responses", "precinct_shapes", "district_shapes", "draft_district_shapes",
+    "precinct_stats", "plan_populations",
 ]
 
 
