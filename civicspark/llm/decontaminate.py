@@ -29,10 +29,10 @@ WINDOW = 5
 UNITS = ("km cm mm m kg g mg l ml mi ft in lb lbs oz mph kmh kwh kw w v hz ghz mb gb tb percent degrees dollars euros cents "
          "pounds meters metres kilometers kilometres miles feet inches grams kilograms liters litres gallons seconds minutes "
          "hours days weeks months years")
-NUMBER = r"(?<![^\W_])[0-9]+(?:[.,][0-9]+)*(?![^\W_])"
-SLOT = re.compile(rf"(?P<number>{NUMBER})(?:(?P<gap>\s?)(?P<unit>{'|'.join(UNITS.split())}|%|°|\$|€)(?![^\W_]))?"
-                  r"|(?<=[a-zß-ÿ,;] )(?P<name>[A-ZÀ-Þ][a-zß-ÿ]+)(?![^\W_])")
-MAY_HAVE_SLOT = re.compile(r"[0-9]|[a-zß-ÿ,;] [A-ZÀ-Þ][a-zß-ÿ]")
+#: A number with its unit, or a name inside a sentence. The first character comes before the look at
+#: what precedes it, so that the search skips quickly to digits and capitals.
+SLOT = re.compile(r"(?P<value>[0-9A-ZÀ-Þ](?:(?<=[0-9])(?<![^\W_].)[0-9]*(?:[.,][0-9]+)*|(?<=[a-zß-ÿ,;] [A-ZÀ-Þ])[a-zß-ÿ]+))(?![^\W_])"
+                  rf"(?:(?<=[0-9])\s?(?P<unit>{'|'.join(UNITS.split())}|%|°|\$|€)(?![^\W_]))?")
 WORD = re.compile(r"[^\W_]+|[\x01-\x03]")
 PLACEHOLDERS = {"number": "\x01", "unit": "\x02", "name": "\x03"}
 #: Size in bits of the filter that texts are checked against before the join, whatever the benchmark's size.
@@ -54,16 +54,17 @@ def template(text: str) -> tuple[list[str], list[str]]:
     values: list[str] = []
 
     def placeholder(match: re.Match) -> str:
-        marks = ""
-        for kind, mark in PLACEHOLDERS.items():
-            if match[kind]:
-                values.append(match[kind].lower())
-                marks += f" {mark} "
-        return marks
-
-    if MAY_HAVE_SLOT.search(text):
-        text = SLOT.sub(placeholder, re.sub(r"[\x01-\x03]", " ", text))
-    return WORD.findall(text.lower()), values
+        value, unit = match["value"], match["unit"]
+        values.append(value.lower())
+        mark = f" {PLACEHOLDERS['number' if value[0] <= '9' else 'name']} "
+        if unit:
+            values.append(unit.lower())
+            mark += f" {PLACEHOLDERS['unit']} "
+        return mark
+
+    if any(mark in text for mark in PLACEHOLDERS.values()):
+        text = re.sub(r"[\x01-\x03]", " ", text)
+    return WORD.findall(SLOT.sub(placeholder, text).lower()), values
 
 
 def windows(words: list[str], hashes: WordHashes, slots: bool) -> np.ndarray:
