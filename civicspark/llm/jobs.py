@@ -13,7 +13,9 @@ from civicspark.llm.neighbours import nearest_vectors
 from civicspark.llm.pieces import default_model, sampled_pieces
 from civicspark.llm.pii import PATTERN_KINDS, fit_sequences, labelled_table, personal_data
 from civicspark.llm.quality import fit_quality
+from civicspark.llm.resampling import target_sample
 from civicspark.llm.simhash import simhash_groups
+from civicspark.llm.text_probability import text_probabilities
 from civicspark.llm.toxicity import fit_toxicity
 from civicspark.sources.tables import load_table
 
@@ -116,3 +118,19 @@ def document_pieces(spark: SparkSession, folder: str, model: str | None = None)
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Visible text of every web page, laid out as shown: page_id, url, text."""
     return load_table(spark, folder, "pages").select("page_id", "url", page_text("html").alias("text"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a language model learnt from nine tenths of them.
+
+    Columns: doc_id, held_out (not learnt from), n_tokens, n_known, train_tokens, base_score (log10 of the
+    probability by word frequencies), score (log10 of the probability by the attention model).
+    """
+    held_out = fold("doc_id", 10) == 0
+    found = text_probabilities(load_table(spark, folder, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn towards the wording of the benchmark: doc_id, n_features, weight, score, rank."""
+    return target_sample(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))
