@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import linkage as ops
+from ..operators import name_variants
 from ..sources.tables import Warehouse
 
 
@@ -38,6 +39,16 @@ def duplicate_voter_groups(spark: SparkSession, base: str) -> DataFrame:
     return ops.duplicate_groups(duplicate_registrations(spark, base))
 
 
+def nickname_registrations(spark: SparkSession, base: str) -> DataFrame:
+    """Possible duplicates under a nickname, with the name variants learnt from the voter file."""
+    return name_variants.nickname_pairs(match_keys(spark, base))
+
+
+def misspelt_registrations(spark: SparkSession, base: str) -> DataFrame:
+    """Possible duplicates whose last names are one typing error apart."""
+    return name_variants.misspelt_pairs(match_keys(spark, base))
+
+
 def duplicate_pairs_by_county(spark: SparkSession, base: str) -> DataFrame:
     """Possible duplicates per county pair and match type."""
     return ops.pairs_by_county(duplicate_registrations(spark, base))
@@ -52,3 +63,23 @@ def write_review_list(spark: SparkSession, base: str, out: str, mode: str = "err
     """Write the review list as a Parquet table at ``out``; the voters table is left untouched."""
     duplicate_registrations(spark, base).write.mode(mode).parquet(out)
     return out
+
+
+_VOTER_KEYS = """
+  SELECT voter_id, county_fips, date_of_birth AS dob, upper(trim(first_name, ' ')) AS first, upper(trim(last_name, ' ')) AS last
+  FROM voters WHERE registration_status IN ('ACTIVE', 'INACTIVE')"""
+
+NICKNAME_REGISTRATIONS_SQL = f"""
+WITH v AS ({_VOTER_KEYS}),
+pairs AS (
+  SELECT a.voter_id AS voter_id_a, b.voter_id AS voter_id_b, a.last AS last_name, a.dob, a.first AS first_name_a, b.first AS first_name_b
+  FROM v a JOIN v b ON a.last = b.last AND a.dob = b.dob AND a.voter_id < b.voter_id AND a.county_fips <> b.county_fips
+  WHERE a.dob <> DATE '1900-01-01' AND a.first <> b.first),
+names AS (SELECT first, count(*) / (SELECT count(*) FROM v) AS p FROM v GROUP BY first),
+met AS (SELECT least(first_name_a, first_name_b) AS f, greatest(first_name_a, first_name_b) AS g, count(*) AS shared FROM pairs GROUP BY ALL),
+chance AS (
+  SELECT f, g, shared, (SELECT count(*) FROM pairs) * 2 * x.p * y.p / (1 - (SELECT sum(p * p) FROM names)) AS expected
+  FROM met JOIN names x ON x.first = f JOIN names y ON y.first = g)
+SELECT pairs.*, shared, expected
+FROM pairs JOIN chance ON f = least(first_name_a, first_name_b) AND g = greatest(first_name_a, first_name_b)
+WHERE shared >= 3 AND shared > expected + 7 * sqrt(expected)"""
