@@ -59,6 +59,15 @@ def polygon_area(geom: Column) -> Column:
     return F.when(~is_empty(geom), total)
 
 
+def boundary_length(geom: Column) -> Column:
+    """Length of all rings of a geometry, holes included."""
+    def ring_length(ring):
+        steps = F.transform(F.sequence(F.lit(0), F.size(ring) - 2), lambda i: F.hypot(ring[i + 1]["x"] - ring[i]["x"], ring[i + 1]["y"] - ring[i]["y"]))
+        return F.when(F.size(ring) >= 2, F.aggregate(steps, F.lit(0.0), lambda acc, v: acc + v)).otherwise(F.lit(0.0))
+
+    return F.aggregate(F.transform(F.flatten(geom["parts"]), ring_length), F.lit(0.0), lambda acc, v: acc + v)
+
+
 def polygon_centroid(geom: Column) -> Column:
     """Area-weighted centroid of the covered region (holes weighted negatively), planar,
     computed about the first vertex for precision. Struct<x, y>; null for empty geometry."""

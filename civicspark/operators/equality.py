@@ -25,9 +25,10 @@ def population_deviation(df: DataFrame, plan_col: str | None = "plan_id", id_col
                          threshold: float = THRESHOLD) -> DataFrame:
     """Deviation of each district from its plan's mean population, and the 5% flag.
 
-    Without ``plan_col`` all rows form one plan and its mean is a single number."""
+    Without ``plan_col`` all rows form one plan and its mean is a single number. A plan without
+    people has no ideal population, and its deviations are null."""
     if plan_col is None:
-        mean = df.agg(F.avg("population")).first()[0]
+        mean = df.agg(F.avg("population")).first()[0] or None
         d = df.withColumn("_ideal", F.lit(mean).cast("double"))
     else:
         ideal = df.groupBy(plan_col).agg(F.avg("population").alias("_ideal"))

@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import equality, reshape
+from ..operators import draft_maps, equality, reshape, swing
 from ..operators import spatial as ops
 from ..operators.coverage import boundary_gaps
 from ..sources.tables import Warehouse
+from .census import join_demographics
 
 
 def reproject_layer(spark: SparkSession, base: str) -> DataFrame:
@@ -78,6 +79,23 @@ def district_boundary_gaps(spark: SparkSession, base: str) -> DataFrame:
     return boundary_gaps(wh.precinct_shapes, wh.draft_district_shapes)
 
 
+def draft_map_report(spark: SparkSession, base: str) -> DataFrame:
+    """People, past votes and compactness of every district of the draft map."""
+    wh = Warehouse(spark, base)
+    return draft_maps.draft_map_report(
+        wh.draft_district_shapes, draft_maps.assigned_precincts(wh.precinct_shapes, wh.draft_district_shapes),
+        draft_maps.precinct_people(join_demographics(spark, base), wh.voters), swing.certified_results(wh.election_results))
+
+
+def write_draft_map_report(spark: SparkSession, base: str, out: str, mode: str = "errorifexists") -> int:
+    """Write the report and its flagged districts under ``out``; returns how many precincts lie in no draft district."""
+    draft_map_report(spark, base).write.mode(mode).parquet(f"{out}/report")
+    spark.read.parquet(f"{out}/report").filter("flagged").write.mode(mode).parquet(f"{out}/flagged")
+    wh = Warehouse(spark, base)
+    inside = draft_maps.assigned_precincts(wh.precinct_shapes, wh.draft_district_shapes)
+    return wh.precinct_shapes.select("precinct_id").distinct().join(inside, "precinct_id", "left_anti").count()
+
+
 def area_shares(spark: SparkSession, base: str) -> DataFrame:
     """Pieces over 1 m² with their square miles and share of the precinct."""
     return ops.area_shares(overlay_areas(spark, base), Warehouse(spark, base).precinct_shapes)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import registration
+from ..operators import electorate, registration, swing, turnout_scores
 from ..operators import turnout as ops
 from ..sources.tables import Warehouse
 
@@ -74,6 +74,24 @@ def turnout_report(spark: SparkSession, base: str) -> DataFrame:
     return ops.turnout_report(wh.voters, wh.districts, wh.ballots)
 
 
+def voter_turnout_scores(spark: SparkSession, base: str, election_year: int = 2024) -> DataFrame:
+    """Every active voter's chance to vote in the general election of a year, learnt from earlier ones."""
+    wh = Warehouse(spark, base)
+    return turnout_scores.voter_turnout_scores(wh.voters, wh.ballots, election_year)
+
+
+def electorate_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Registered and general-election voters of each district by party and age, with subtotals."""
+    wh = Warehouse(spark, base)
+    return electorate.electorate_profile(wh.voters, wh.ballots, wh.districts)
+
+
+def group_vote_estimates(spark: SparkSession, base: str) -> DataFrame:
+    """How ethnic groups voted, estimated from precinct results and demographics."""
+    wh = Warehouse(spark, base)
+    return electorate.group_vote_estimates(wh.precinct_stats, swing.certified_results(wh.election_results))
+
+
 def outreach_voter_list(spark: SparkSession, base: str) -> DataFrame:
     """Contact list: active voters of low-turnout precincts who skipped the 2024 general election."""
     wh = Warehouse(spark, base)
@@ -85,3 +103,23 @@ def write_outreach_voter_list(spark: SparkSession, base: str, out: str, mode: st
     rows = outreach_voter_list(spark, base)
     rows.repartition("district_id", "precinct_id").write.mode(mode).partitionBy("district_id").parquet(out)
     return out
+
+
+ELECTORATE_PROFILE_SQL = """
+WITH e AS (SELECT unnest([2020, 2022, 2024]) AS election_year),
+v AS (
+  SELECT e.election_year, district_id, party_affiliation AS party,
+    CASE WHEN date_of_birth IS NULL OR date_of_birth = DATE '1900-01-01' THEN 'UNKNOWN'
+         WHEN e.election_year - year(date_of_birth) < 30 THEN 'UNDER 30'
+         WHEN e.election_year - year(date_of_birth) <= 65 THEN '30-65' ELSE 'OVER 65' END AS age_band,
+    EXISTS (SELECT 1 FROM ballots b WHERE b.voter_id = voters.voter_id AND b.election_type = 'GENERAL'
+            AND b.election_year = e.election_year) AS voted
+  FROM voters, e WHERE registration_status = 'ACTIVE' AND district_id IN (SELECT district_id FROM districts)),
+g AS (
+  SELECT election_year, district_id,
+    CASE grouping(party, age_band) WHEN 0 THEN 'PARTY AND AGE' WHEN 1 THEN 'PARTY' WHEN 2 THEN 'AGE' ELSE 'ALL' END AS breakdown,
+    party, age_band, count(*) AS registered, count(*) FILTER (voted) AS voted
+  FROM v GROUP BY GROUPING SETS ((election_year, district_id, party, age_band), (election_year, district_id, party),
+                                 (election_year, district_id, age_band), (election_year, district_id)))
+SELECT *, voted / nullif(max(voted) FILTER (breakdown = 'ALL') OVER (PARTITION BY election_year, district_id), 0) AS share_of_voted
+FROM g"""
