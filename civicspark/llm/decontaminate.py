@@ -153,9 +153,11 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     stretches = matched.groupBy("row_id", "item", "shift").agg(
         F.collect_set("item_place").alias("places"),
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values"))
-    one_to_one = (F.size(F.array_distinct(F.col("values.item"))) == F.size("values")) & (
-        F.size(F.array_distinct(F.col("values.text"))) == F.size("values"))
-    consistent = stretches.filter(one_to_one).select(
+    # a value is replaced by the same one everywhere; two numbers may become equal, but two names stay apart
+    names = F.filter("values", lambda v: ~v["item"].rlike("^[0-9]"))
+    faithful = (F.size(F.array_distinct(F.col("values.item"))) == F.size("values")) & (
+        F.size(F.array_distinct(F.transform(names, lambda v: v["text"]))) == F.size(names))
+    consistent = stretches.filter(faithful).select(
         "row_id", "item", F.explode("places").alias("place"),
         F.exists("values", lambda v: v["item"] != v["text"]).alias("changed"))
     held = consistent.groupBy("row_id", "item").agg(F.countDistinct("place").alias("held"), F.max("changed").alias("changed"))

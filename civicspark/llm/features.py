@@ -29,11 +29,12 @@ def balanced_sample(docs: DataFrame, labels: DataFrame, label: str, per_value: i
     A row is chosen when the hash of its id falls below its value's share (``kept_share``; all rows of
     a rare value are), so every run chooses the same ones. Only ids and labels are counted and
     compared; the chosen ids, whose number ``per_value`` bounds, are then sent to where the texts are.
-    Rows without a label are never chosen, and a null text is an empty one.
+    Rows without a label are never chosen, and a null text is an empty one. Of rows that repeat an id, one
+    counts: the one with the smallest label, and the smallest text.
     """
-    known = labels.filter(F.col(label).isNotNull()).select(F.col(row_id).alias("id"), F.col(label).alias("label"))
+    known = labels.filter(F.col(label).isNotNull() & F.col(row_id).isNotNull()).groupBy(F.col(row_id).alias("id")).agg(F.min(label).alias("label"))
     sizes = known.groupBy("label").agg(F.least(F.lit(1.0), F.lit(float(per_value)) / F.count("*")).alias("kept_share"))
     position = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     chosen = known.join(sizes, "label").filter(position < F.col("kept_share"))
     texts = docs.select(F.col(row_id).alias("id"), F.coalesce(text, F.lit("")).alias("body"))
-    return texts.join(F.broadcast(chosen), "id")
+    return texts.join(F.broadcast(chosen), "id").groupBy("id", "label", "kept_share").agg(F.min("body").alias("body"))

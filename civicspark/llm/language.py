@@ -98,7 +98,8 @@ def fit_language(examples: DataFrame, label: str = "lang", text: str = "text", r
 
     Document frequencies come from all examples. The centroids come from at most about
     ``per_language`` examples of each language, chosen by a hash of their id. ``reject`` is the
-    share of its own examples that a centroid's distance limit leaves outside.
+    share of its own examples that a centroid's distance limit leaves outside. Without any example every
+    text's language is unknown.
     """
     known = examples.filter(F.col(label).isNotNull() & F.col(text).isNotNull())
 
@@ -113,7 +114,7 @@ def fit_language(examples: DataFrame, label: str = "lang", text: str = "text", r
     counted = known.select(F.col(text).alias("body")).mapInPandas(document_counts, "slot int, docs long")
     held = counted.groupBy("slot").agg(F.sum("docs").alias("docs")).toPandas().set_index("slot")["docs"]
     if not len(held) or not held[-1]:
-        raise ValueError("no example has both a text and a language")
+        return LanguageModel(np.zeros(1 << BITS, np.float32), np.zeros((1, 1 << BITS), np.float32), np.array([UNKNOWN], object), np.ones(1))
     idf = np.log((1 + held[-1]) / (1 + held.drop(-1).sort_index().to_numpy())).astype(np.float32) + 0.1
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -13,8 +13,8 @@ How much a curve must reach depends on the data: vectors without cluster structu
 dimensions need a good share of the table per query. ``reach`` states that share per side and curve.
 
 Edge cases: vectors that are null, empty, zero, of a length other than the commonest, or hold a null or
-non-finite component take no part, neither as query nor as candidate. Ties go to the smaller id. An
-empty table gives an empty result.
+non-finite component take no part, neither as query nor as candidate. Ties go to the smaller id. Repeated
+rows count once. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -140,7 +140,7 @@ def nearest_vectors(vectors: DataFrame, queries: str, count: int = 20, vec_id: s
     merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     near = merged.withColumn("rank", F.row_number().over(first)).filter(F.col("rank") <= count + 1)
-    copies = usable.join(points.select("vector", "point"), "vector").select("point", "vec_id", "asked")
+    copies = usable.join(points.select("vector", "point"), "vector").select("point", "vec_id", "asked").distinct()
     least = Window.partitionBy("point").orderBy("vec_id")
     listed = copies.withColumn("place", F.row_number().over(least)).filter(F.col("place") <= count + 1)
     asked = copies.filter("asked").select(F.col("point").alias("query_point"), F.col("vec_id").alias("query_id"))

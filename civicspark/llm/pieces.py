@@ -28,7 +28,7 @@ from pyspark.sql import Column, functions as F
 SPACE = "▁"
 CHUNK = re.compile(r" *[^ \n]+| +|\n")
 #: Characters cut in one go; bounds the memory of the distinct words' lattices.
-BATCH_CHARS = 6_000_000
+BATCH_CHARS = 2_000_000
 
 
 class PieceModel:
@@ -179,8 +179,13 @@ class Lattice:
         self.group = np.zeros(len(codes), np.int32)
         self.group[end[opens]] = np.arange(len(opens))
         self.opens = np.append(opens, len(end))
-        self.reach = np.cumsum(share)
-        self.base = np.concatenate([[0.0], self.reach])[self.opens]
+        #: Share of an edge and those before it at its end. Every position is added up by itself, so that a word's
+        #: cuts don't depend on the rest of the batch.
+        self.reach = share
+        sizes = np.diff(self.opens)
+        for step in range(1, sizes.max() if len(sizes) else 0):
+            more = self.opens[:-1][sizes > step] + step
+            self.reach[more] += self.reach[more - 1]
 
     def _forward(self, start: np.ndarray, end: np.ndarray, weight: np.ndarray, positions: int, sizes: np.ndarray) -> np.ndarray:
         """Log weight of all cuts up to each position, one character further at a time in all chunks."""
@@ -202,9 +207,12 @@ class Lattice:
         taken, counts, step = [], np.zeros(len(chunks), np.int32), 0
         while len(live):
             group = self.group[at]
-            low, high = self.base[group], self.base[group + 1]
-            edge = np.searchsorted(self.reach, low + uniform(seed, step) * (high - low), side="right")
-            edge = np.clip(edge, self.opens[group], self.opens[group + 1] - 1)
+            edge, last = self.opens[group], self.opens[group + 1] - 1
+            drawn = uniform(seed, step) * self.reach[last]
+            beyond = np.flatnonzero((self.reach[edge] <= drawn) & (edge < last))
+            while len(beyond):
+                edge[beyond] += 1
+                beyond = beyond[(self.reach[edge[beyond]] <= drawn[beyond]) & (edge[beyond] < last[beyond])]
             taken.append((live, self.piece[edge]))
             counts[live] += 1
             at, step = self.start[edge], step + 1
