@@ -67,6 +67,31 @@ def test_logit_and_profile_limits(spark, sf01, data):
     assert got["pct_college_plus"]["estimate"] == pytest.approx(round(b[3], 6), abs=1e-5)
     lo, hi = got["pct_college_plus"]["or_low"], got["pct_college_plus"]["or_high"]
     assert lo < got["pct_college_plus"]["odds_ratio"] < hi
+    # at either limit the best fit of all other terms is worse by the 95% point of chi-squared
+    others = [i for i in range(X.shape[1]) if i != 3]
+
+    def deviance(beta):
+        return 2 * np.logaddexp(0, np.where(t == 1, -1, 1) * (X @ beta)).sum()
+
+    for limit in (lo, hi):
+        c = b.copy()
+        c[3] = math.log(limit)
+        for _ in range(50):
+            mu = 1 / (1 + np.exp(-X @ c))
+            z = X[:, others]
+            c[others] += np.linalg.solve(z.T @ (z * (mu * (1 - mu))[:, None]), z.T @ (t - mu))
+        assert deviance(c) - deviance(b) == pytest.approx(3.841459, abs=1e-3)
+
+
+def test_separated_labels_have_no_estimates_but_a_penalised_fit(spark):
+    from civicspark.operators import models as ops
+
+    rows = spark.createDataFrame([(float(i), float(i > 5)) for i in range(12)], "x double, y double")
+    table = ops.logit_table(spark, ops.fit_logit(rows, "y", ["x"]), "y").collect()
+    assert [r.term for r in table] == ["(Intercept)", "x"] and all(v is None for r in table for v in r[1:])
+    held = ops.fit_logit(rows, "y", ["x"], penalty=0.1)
+    slope = {r.term: r for r in ops.logit_table(spark, held, "y", ci="wald").collect()}["x"]
+    assert held["converged"] and slope.or_low < slope.odds_ratio < slope.or_high
 
 
 def test_vif_matches_numpy(spark, sf01, data):
