@@ -28,7 +28,7 @@ from pyspark.sql import Column, functions as F
 SPACE = "▁"
 CHUNK = re.compile(r" *[^ \n]+| +|\n")
 #: Characters cut in one go; bounds the memory of the distinct words' lattices.
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 300_000
 
 
 class PieceModel:
