@@ -249,15 +249,16 @@ def sampled_pieces(path: str, text: str | Column = "text", row_id: str | Column
         for texts, seeds in parts:
             held = [t if isinstance(t, str) else None for t in texts]
             sizes = np.cumsum([len(t or "") + 1 for t in held])
-            pieces, restored = [], []
             start = 0
             while start < len(held):
+                pieces, restored = [], []
                 stop = max(start + 1, int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + BATCH_CHARS)))
                 part = held[start:stop]
                 for t, own in zip(part, model.sample([t or "" for t in part], seeds.to_numpy()[start:stop])):
                     pieces.append(None if t is None else own)
                     restored.append(None if t is None else model.decode(own) == t)
                 start = stop
-            yield pd.DataFrame({"pieces": pd.Series(pieces, dtype=object), "restored": pd.Series(restored, dtype=object)})
+                # sent on at once, as the pieces of a whole batch take more memory than its texts
+                yield pd.DataFrame({"pieces": pd.Series(pieces, dtype=object), "restored": pd.Series(restored, dtype=object)})
 
     return cut(F.col(text) if isinstance(text, str) else text, F.xxhash64(row_id))
