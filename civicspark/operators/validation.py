@@ -27,11 +27,13 @@ def filter_universe(
     years: Iterable[int] | None = None,
     types: list[str] | None = None,
     parties: list[str] | None = None,
+    districts: list[int] | None = None,
     since: str | None = None,
     status_col: str = "registration_status",
     year_col: str = "election_year",
     type_col: str = "election_type",
     party_col: str = "party",
+    district_col: str = "district_id",
     date_col: str = "registration_date",
 ) -> DataFrame:
     """Equality, IN-list and date-floor filters; each is skipped when its argument is None."""
@@ -44,6 +46,8 @@ def filter_universe(
         conds.append(F.col(type_col).isin(list(types)))
     if parties is not None:
         conds.append(F.col(party_col).isin(list(parties)))
+    if districts is not None:
+        conds.append(F.col(district_col).isin(list(districts)))
     if since is not None:
         conds.append(F.col(date_col) >= F.lit(since).cast("date"))
     for c in conds:

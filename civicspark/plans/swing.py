@@ -34,6 +34,12 @@ def compare_cycles(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def write_swing_report(spark: SparkSession, base: str, out: str, mode: str = "errorifexists") -> str:
+    """Write the swing report at ``out``, flipped precincts first and the largest shifts on top."""
+    ops.order_swing_report(swing_report(spark, base)).write.mode(mode).parquet(out)
+    return out
+
+
 def swing_report(spark: SparkSession, base: str) -> DataFrame:
     """Precincts that flipped or moved at least 5 points toward the holder, 2020 to 2024."""
     wh = Warehouse(spark, base)

@@ -1,28 +1,28 @@
 """Boundary files (ESRI shapefile sets: .shp geometry, .shx index, .dbf attributes, .prj
-projection) read as a Spark data source.
+projection) read as a table.
 
-The driver only lists the layers and reads each index header to learn its record count;
-records are split into ranges, one input partition per range, and the executors decode
-their own byte ranges. Polygons come back as the geometry struct used throughout the
-library: per part, the shell counter-clockwise followed by its holes clockwise (shapefiles
-store shells clockwise; holes are given to the shell before them). A layer whose .prj is
-not recognised takes the ``srid`` option.
+Spark's own file reader opens the files, so any path that Spark can read will do. The index file tells
+where records lie; each layer is cut there into slices of records, which are spread over the cluster and
+decoded in parallel. One task holds the files of one layer while it cuts them (the format allows 2 GB).
 
-Paths must be readable by every executor (a shared file system).
+Polygons come back as the geometry struct used throughout the library: per part, the shell
+counter-clockwise followed by its holes clockwise (shapefiles store shells clockwise; holes are given to
+the shell before them). A layer whose .prj is missing or not recognised takes the ``srid`` argument.
 """
 
 from __future__ import annotations
 
-import glob
-import os
 import struct
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 GEOMETRY_TYPE = "struct<srid:int,kind:string,parts:array<array<array<struct<x:double,y:double>>>>>"
 SCHEMA = f"layer string, record int, attributes map<string,string>, geometry {GEOMETRY_TYPE}"
-RECORDS_PER_PARTITION = 50000
+#: Records that a task decodes at once.
+RECORDS_PER_SLICE = 5000
 
 
 def srid_from_prj(text: str) -> int | None:
@@ -72,94 +72,66 @@ def decode_polygon(content: bytes) -> dict | None:
     return {"kind": "Polygon" if len(parts) == 1 else "MultiPolygon", "parts": parts}
 
 
-def _dbf_layout(f):
-    header = f.read(32)
-    n_records, header_len, record_len = struct.unpack_from("<IHH", header, 4)
-    fields = []
-    offset = 1
-    while True:
-        d = f.read(32)
-        if not d or d[0] == 0x0D:
+def _fields(header: bytes) -> list[tuple[str, int, int]]:
+    """Name, place in the record and length of every attribute field."""
+    fields, offset = [], 1
+    for at in range(32, len(header) - 31, 32):
+        if header[at] == 0x0D:
             break
-        name = d[:11].split(b"\x00")[0].decode("ascii")
-        length = d[16]
-        fields.append((name, offset, length))
-        offset += length
-    return n_records, header_len, record_len, fields
-
-
-class _Range(InputPartition):
-    def __init__(self, stem: str, first: int, count: int, srid: int | None):
-        self.stem, self.first, self.count, self.srid = stem, first, count, srid
-
-
-class ShapefileReader(DataSourceReader):
-    def __init__(self, options: dict):
-        self.paths = [p for p in options.get("path", "").split(",") if p]
-        self.srid = int(options["srid"]) if options.get("srid") else None
-        self.per_partition = int(options.get("recordsPerPartition", RECORDS_PER_PARTITION))
-        self.encoding = options.get("encoding", "utf-8")
-
-    def _stems(self) -> list[str]:
-        stems = []
-        for p in self.paths:
-            found = sorted(glob.glob(os.path.join(p, "**", "*.shp"), recursive=True)) if os.path.isdir(p) else [p]
-            stems += [f[:-4] for f in found]
-        return stems
-
-    def partitions(self):
-        out = []
-        for stem in self._stems():
-            n = (os.path.getsize(stem + ".shx") - 100) // 8
-            srid = self.srid
-            if os.path.exists(stem + ".prj"):
-                with open(stem + ".prj", encoding="utf-8", errors="replace") as f:
-                    srid = srid_from_prj(f.read()) or srid
-            if srid is None:
-                raise ValueError(f"unknown projection for {stem}; pass the srid option")
-            for first in range(0, n, self.per_partition):
-                out.append(_Range(stem, first, min(self.per_partition, n - first), srid))
-        return out
-
-    def read(self, partition: _Range):
-        layer = os.path.basename(partition.stem)
-        with open(partition.stem + ".shx", "rb") as shx, open(partition.stem + ".shp", "rb") as shp, \
-                open(partition.stem + ".dbf", "rb") as dbf:
-            _, header_len, record_len, fields = _dbf_layout(dbf)
-            shx.seek(100 + 8 * partition.first)
-            index = shx.read(8 * partition.count)
-            dbf.seek(header_len + record_len * partition.first)
-            for k in range(partition.count):
-                offset_words, length_words = struct.unpack_from(">2i", index, 8 * k)
-                shp.seek(2 * offset_words + 8)
-                geom = decode_polygon(shp.read(2 * length_words))
-                rec = dbf.read(record_len)
-                attrs = {name: rec[o:o + n].decode(self.encoding, errors="replace").strip() or None
-                         for name, o, n in fields}
-                if geom is not None:
-                    geom = {"srid": partition.srid, **geom}
-                yield (layer, partition.first + k, attrs, geom)
-
-
-class ShapefileDataSource(DataSource):
-    """``spark.read.format("shapefile").load(folder)``: every .shp set under the folder."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "shapefile"
-
-    def schema(self) -> str:
-        return SCHEMA
-
-    def reader(self, schema) -> DataSourceReader:
-        return ShapefileReader(self.options)
-
-
-def read_shapefiles(spark: SparkSession, path: str, srid: int | None = None,
-                    records_per_partition: int = RECORDS_PER_PARTITION) -> DataFrame:
+        name = header[at : at + 11].split(b"\x00")[0].decode("ascii")
+        fields.append((name, offset, header[at + 16]))
+        offset += header[at + 16]
+    return fields
+
+
+def _number(content: Column, first: Column | int, size: int, little: bool = False) -> Column:
+    """Unsigned number in ``size`` bytes of a binary column, from the 1-based place ``first``."""
+    places = range(size - 1, -1, -1) if little else range(size)
+    digits = F.concat(*[F.hex(F.substr(content, F.lit(first) + i, F.lit(1))) for i in places])
+    return F.conv(digits, 16, 10).cast("long")
+
+
+def _slices(layers: DataFrame, records: int) -> DataFrame:
+    """Each layer cut into slices of ``records`` records, with their part of every file."""
+    shx, shp, dbf = F.col("shx"), F.col("shp"), F.col("dbf")
+    total = ((F.length(shx) - 100) / 8).cast("int")
+    width, start = _number(dbf, 11, 2, little=True), _number(dbf, 9, 2, little=True)
+
+    def cut(first: Column) -> Column:
+        last = F.least(first + records, total) - 1
+        begin = _number(shx, 101 + 8 * first, 4) * 2
+        end = _number(shx, 101 + 8 * last, 4) * 2 + 8 + _number(shx, 105 + 8 * last, 4) * 2
+        return F.struct(
+            first.alias("first"), (last - first + 1).alias("count"), F.substr(shp, (begin + 1).cast("int"), (end - begin).cast("int")).alias("shapes"),
+            F.substr(dbf, (start + width * first + 1).cast("int"), (width * (last - first + 1)).cast("int")).alias("rows"))
+
+    cuts = F.when(total > 0, F.transform(F.sequence(F.lit(0), total - 1, F.lit(records)), cut))
+    return layers.select("layer", "prj", F.substr(dbf, F.lit(1), start.cast("int")).alias("header"), width.cast("int").alias("width"),
+                         F.explode(cuts).alias("slice")).select("layer", "prj", "header", "width", "slice.*")
+
+
+def read_shapefiles(spark: SparkSession, path: str, srid: int | None = None, records_per_slice: int = RECORDS_PER_SLICE,
+                    encoding: str = "utf-8") -> DataFrame:
     """All boundary layers under ``path`` as rows of layer, record, attributes, geometry."""
-    spark.dataSource.register(ShapefileDataSource)
-    reader = spark.read.format("shapefile").option("recordsPerPartition", records_per_partition)
-    if srid is not None:
-        reader = reader.option("srid", srid)
-    return reader.load(path)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.{shp,shx,dbf,prj}").load(path).select(
+        F.regexp_replace("path", r"\.[^.]+$", "").alias("stem"), F.regexp_extract("path", r"\.([^.]+)$", 1).alias("kind"), "content")
+    layers = files.groupBy("stem").agg(*[F.max(F.when(F.col("kind") == kind, F.col("content"))).alias(kind) for kind in ("shp", "shx", "dbf", "prj")])
+    whole = layers.filter("shp IS NOT NULL").withColumn("layer", F.regexp_extract("stem", "[^/]+$", 0))
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in batch.itertuples():
+                system = srid_from_prj((part.prj or b"").decode("utf-8", "replace")) or srid
+                if system is None:
+                    raise ValueError(f"unknown projection of layer {part.layer}; pass its srid")
+                fields, at, rows = _fields(part.header), 0, []
+                for i in range(part.count):
+                    size = 2 * struct.unpack_from(">i", part.shapes, at + 4)[0]
+                    shape = decode_polygon(part.shapes[at + 8 : at + 8 + size])
+                    at += 8 + size
+                    record = part.rows[i * part.width : (i + 1) * part.width]
+                    held = {name: record[o : o + n].decode(encoding, errors="replace").strip() or None for name, o, n in fields}
+                    rows.append((part.layer, part.first + i, held, shape and {"srid": system, **shape}))
+                yield pd.DataFrame(rows, columns=["layer", "record", "attributes", "geometry"])
+
+    return _slices(whole, records_per_slice).repartition("layer", "first").mapInPandas(decode, SCHEMA)

@@ -141,3 +141,13 @@ def test_model_bundle(spark, sf01):
     assert set(tables) == {"coefficients", "coefficient_chart", "variance_inflation", "odds_ratios",
                            "cross_validation", "residuals"}
     assert tables["coefficients"].count() == tables["odds_ratios"].count() + 1
+
+
+def test_folds_are_alike_in_size_and_outcome(spark):
+    from civicspark.operators.models import stratified_folds
+
+    rows = spark.range(4003).selectExpr("id", "pow(id % 997, 2) / 1000 AS y")
+    for group_rows in (10**6, 500):
+        folds = stratified_folds(rows, "y", 5, 1, group_rows=group_rows).groupBy("_fold").agg({"y": "avg", "id": "count"}).collect()
+        sizes, means = [r["count(id)"] for r in folds], [r["avg(y)"] for r in folds]
+        assert sum(sizes) == 4003 and max(sizes) - min(sizes) < 60 and max(means) / min(means) < 1.03
