@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..operators import draft_maps, equality, reshape, swing
 from ..operators import spatial as ops
 from ..operators.coverage import boundary_gaps
+from ..operators.map_repair import repaired_map
 from ..sources.tables import Warehouse
 from .census import join_demographics
 
@@ -79,6 +80,11 @@ def district_boundary_gaps(spark: SparkSession, base: str) -> DataFrame:
     return boundary_gaps(wh.precinct_shapes, wh.draft_district_shapes)
 
 
+def draft_map_repair(spark: SparkSession, base: str, tolerance: float = 100.0) -> DataFrame:
+    """The draft map with every piece of land in one district and no slivers between neighbours."""
+    return repaired_map(Warehouse(spark, base).draft_district_shapes, tolerance)
+
+
 def draft_map_report(spark: SparkSession, base: str) -> DataFrame:
     """People, past votes and compactness of every district of the draft map."""
     wh = Warehouse(spark, base)
