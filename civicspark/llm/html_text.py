@@ -3,19 +3,25 @@
 The page is read into open elements with the end tags that HTML allows to be left out (a list item
 ends at the next one, a paragraph at the next block, a cell at the next cell or row). Hidden parts
 are skipped: scripts, styles, templates, the head, the ``hidden`` attribute, ``display: none`` and
-``visibility: hidden`` in an element's own style or in a simple rule of the page's style sheet.
+``visibility: hidden`` in an element's own style or in a simple rule of the page's style sheet; an
+element that is made visible again inside an invisible one is shown.
 Everything else is written out: blank lines between paragraphs, bullets and numbers before list
-items, line breaks and preformatted text as they are, and table cells lined up in columns.
+items, line breaks and preformatted text as they are, and table cells lined up in columns, also below
+cells that span several. A table within a cell is written as part of that cell.
 
 Edge cases: a null page gives null and a page without visible text an empty string. Broken markup
 never fails: unknown end tags are ignored and a page that ends early is closed. Nesting of any depth
-is handled without recursion.
+is handled without recursion. Time and output grow in proportion to the page: columns are padded to
+``WIDEST`` characters at most, longer cells are written whole and push the rest of their line on, and
+a cell spans at most ``MOST_SPANNED`` columns. Cells that span rows do not shift the rows below. An
+empty table of pages gives no rows.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
+from functools import partial
 from html import unescape
 
 import pandas as pd
@@ -27,7 +33,9 @@ MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|\Z)", re.S)
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
-UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+GONE_STYLE = re.compile(r"display\s*:\s*none", re.I)
+SEEN_STYLE = re.compile(r"visibility\s*:\s*(?:(visible)|hidden|collapse)", re.I)
+SPAN = re.compile(r"\s*([0-9]{1,9})")
 STYLE_RULE = re.compile(r"([^{}]++)\{([^{}]*+)\}")
 WHITE = re.compile(r"[ \t\n\r\f]+")
 
@@ -45,6 +53,8 @@ ENDED_BY = {"li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "
             "td": ("td th", "table tr"), "th": ("td th", "table tr"), "tr": ("tr", "table"), "tbody": ("thead tbody tfoot", "table"),
             "thead": ("thead tbody tfoot", "table"), "tfoot": ("thead tbody tfoot", "table"), "body": ("head", "")}
 ENDED_BY = {k: (frozenset(a.split()), frozenset(b.split())) for k, (a, b) in ENDED_BY.items()}
+WIDEST = 60
+MOST_SPANNED = 20
 KEEPS_PARAGRAPH = frozenset("td th table button caption".split())
 
 
@@ -79,44 +89,79 @@ class Flow:
         return "".join(self.parts)
 
 
-def aligned(rows: list[list[str]]) -> str:
-    """Rows of cells as lines with columns of equal width."""
-    cells = [[WHITE.sub(" ", c).strip() for c in row] for row in rows]
-    widths = [max(len(r[i]) for r in cells if i < len(r)) for i in range(max(map(len, cells), default=0))]
-    return "\n".join("  ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip() for row in cells)
-
-
-def hidden_selectors(sheet: str) -> set[str]:
-    """Plain tag, class and id selectors that a style sheet hides."""
-    found = set()
-    for selectors, rule in STYLE_RULE.findall(sheet):
-        if UNSEEN_STYLE.search(rule):
-            found |= {s.strip().lower() for s in selectors.split(",") if re.fullmatch(r"\s*[.#]?[\w-]+\s*", s)}
-    return found
+def aligned(rows: list[list[tuple[str, int]]]) -> str:
+    """Rows of cells (text and number of columns) as lines with columns of equal width."""
+    widths: dict[int, int] = defaultdict(int)
+    lines = []
+    for row in rows:
+        column, line = 0, []
+        for cell, span in row:
+            text = WHITE.sub(" ", cell).strip()
+            line.append((column, text))
+            if span == 1:
+                widths[column] = max(widths[column], min(len(text), WIDEST))
+            column += span
+        lines.append(line)
+    starts, start = {}, 0
+    for column in range(max((line[-1][0] for line in lines if line), default=-1) + 1):
+        starts[column] = start
+        start += widths[column] + 2 if column in widths else 0
+    return "\n".join(map(partial(_spaced, starts), lines))
+
+
+def _spaced(starts: dict[int, int], line: list[tuple[int, str]]) -> str:
+    """One line of a table, each cell at the start of its column or, after a long cell, two spaces on."""
+    parts, length = [], 0
+    for column, text in line:
+        if text:
+            gap = max(starts[column] - length, 2 if parts else 0)
+            parts += [" " * gap, text]
+            length += gap + len(text)
+    return "".join(parts)
+
+
+def made_visible(style: str) -> bool | None:
+    """Whether a style makes its element visible or invisible; none if it says neither."""
+    found = SEEN_STYLE.search(style)
+    return bool(found[1]) if found else None
 
 
 class Page:
     """Open elements of a page while its text is written."""
 
     def __init__(self) -> None:
-        self.hidden: set[str] = set()
-        self.open: list[tuple[str, bool]] = []
-        self.counts: Counter[str] = Counter()
-        self.unseen = 0
+        self.gone_rules: set[str] = set()
+        self.seen_rules: dict[str, bool] = {}
+        #: Open elements: tag, whether it takes no part in the layout, and whether the text around it is visible.
+        self.open: list[tuple[str, bool, bool]] = []
+        self.depths: dict[str, list[int]] = defaultdict(list)
+        self.gone = 0
+        self.visible = True
         self.preformatted = 0
         self.flows = [Flow()]
-        self.tables: list[list[list[str]]] = []
+        self.rows: list[list[tuple[str, int]]] = []
+        self.tables = 0
+        self.spans: list[int] = []
         self.lists: list[int | None] = []
 
-    def is_hidden(self, tag: str, rest: str) -> bool:
-        if tag in UNSEEN or tag in self.hidden:
-            return True
-        if not rest.strip(" /"):
-            return False
-        given = {m[1].lower(): next((g for g in m.groups()[1:] if g is not None), "") for m in ATTRIBUTE.finditer(rest)}
-        marks = {"." + c.lower() for c in given.get("class", "").split()} | {"#" + given.get("id", "").lower()}
-        return ("hidden" in given or bool(UNSEEN_STYLE.search(given.get("style", ""))) or bool(marks & self.hidden)
-                or tag == "input" and given.get("type", "").lower() == "hidden")
+    def add_rules(self, sheet: str) -> None:
+        """Take over what a style sheet says of plain tags, classes and ids."""
+        for selectors, rule in STYLE_RULE.findall(sheet):
+            gone, seen = bool(GONE_STYLE.search(rule)), made_visible(rule)
+            if gone or seen is not None:
+                plain = {s.strip().lower() for s in selectors.split(",") if re.fullmatch(r"\s*[.#]?[\w-]+\s*", s)}
+                if gone:
+                    self.gone_rules |= plain
+                if seen is not None:
+                    self.seen_rules |= dict.fromkeys(plain, seen)
+
+    def shown_as(self, tag: str, given: dict[str, str]) -> tuple[bool, bool]:
+        """Whether an element takes no part in the layout, and whether its text is visible."""
+        marks = [tag, *("." + c.lower() for c in given.get("class", "").split()), "#" + given.get("id", "").lower()]
+        style = given.get("style", "")
+        gone = (tag in UNSEEN or "hidden" in given or bool(GONE_STYLE.search(style)) or not self.gone_rules.isdisjoint(marks))
+        said = [self.seen_rules.get(m) for m in marks] + [made_visible(style)]
+        return gone, next((seen for seen in reversed(said) if seen is not None), self.visible)
 
     def start(self, tag: str, rest: str) -> None:
         if tag in BLOCKS:
@@ -124,22 +169,29 @@ class Page:
         if tag in ENDED_BY:
             self.end_within(*ENDED_BY[tag])
         if tag in VOID:
-            if not self.unseen and tag in ("br", "hr"):
+            if not self.gone and self.visible and tag in ("br", "hr"):
                 flow = self.flows[-1]
                 flow.line(2 if tag == "hr" else min(2, flow.breaks + 1))
             return
-        unseen = self.is_hidden(tag, rest)
-        self.open.append((tag, unseen))
-        self.counts[tag] += 1
-        self.unseen += unseen
-        if self.unseen:
+        given = {}
+        if rest.strip(" /"):
+            given = {m[1].lower(): next((g for g in m.groups()[1:] if g is not None), "") for m in ATTRIBUTE.finditer(rest)}
+        gone, visible = self.shown_as(tag, given)
+        self.depths[tag].append(len(self.open))
+        self.open.append((tag, gone, self.visible))
+        self.gone += gone
+        self.visible = visible
+        if self.gone:
             return
         if tag == "table":
-            self.tables.append([])
-        elif tag == "tr" and self.tables:
-            self.tables[-1].append([])
-        elif tag in ("td", "th") and self.tables:
+            self.tables += 1
+            self.flows[-1].line(2)
+        elif tag == "tr" and self.tables == 1:
+            self.rows.append([])
+        elif tag in ("td", "th") and self.tables == 1:
             self.flows.append(Flow())
+            span = SPAN.match(given.get("colspan", ""))
+            self.spans.append(min(max(int(span[1]), 1), MOST_SPANNED) if span else 1)
         elif tag in ("ul", "ol", "menu"):
             self.flows[-1].line(1 if self.lists else 2)
             self.lists.append(0 if tag == "ol" else None)
@@ -149,41 +201,39 @@ class Page:
             number = self.lists[-1] if self.lists else None
             if number is not None:
                 self.lists[-1] = number = number + 1
-            flow = self.flows[-1]
-            flow.put("  " * max(0, len(self.lists) - 1) + ("- " if number is None else f"{number}. "))
+            if visible:
+                self.flows[-1].put("  " * max(0, len(self.lists) - 1) + ("- " if number is None else f"{number}. "))
         self.preformatted += tag == "pre"
 
     def end_within(self, tags: frozenset[str], limits: frozenset[str]) -> None:
         """Close the innermost open element of ``tags``, unless one of ``limits`` is nearer."""
-        if not any(self.counts[t] for t in tags):
-            return
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] in tags:
-                while len(self.open) > depth:
-                    self.close()
-                return
-            if self.open[depth][0] in limits:
-                return
+        depth = max((self.depths[t][-1] for t in tags if self.depths.get(t)), default=-1)
+        if depth > max((self.depths[t][-1] for t in limits if self.depths.get(t)), default=-1):
+            while len(self.open) > depth:
+                self.close()
 
     def close(self) -> None:
-        tag, unseen = self.open.pop()
-        self.counts[tag] -= 1
-        shown = not self.unseen
-        self.unseen -= unseen
+        tag, gone, visible = self.open.pop()
+        self.depths[tag].pop()
+        shown = not self.gone
+        self.gone -= gone
+        self.visible = visible
         if not shown:
             return
         self.preformatted -= tag == "pre"
-        if tag in ("td", "th") and self.tables:
-            cell = self.flows.pop().text()
-            if not self.tables[-1]:
-                self.tables[-1].append([])
-            self.tables[-1][-1].append(cell)
+        if tag in ("td", "th") and self.tables == 1:
+            if not self.rows:
+                self.rows.append([])
+            self.rows[-1].append((self.flows.pop().text(), self.spans.pop()))
         elif tag == "table":
-            grid = aligned([r for r in self.tables.pop() if r])
-            self.flows[-1].line(2)
-            if grid.strip():
-                self.flows[-1].put(grid)
+            self.tables -= 1
             self.flows[-1].line(2)
+            if not self.tables:
+                grid = aligned([r for r in self.rows if r])
+                self.rows = []
+                if grid.strip():
+                    self.flows[-1].put(grid)
+                self.flows[-1].line(2)
         elif tag in ("ul", "ol", "menu"):
             self.lists.pop()
             self.flows[-1].line(1 if self.lists else 2)
@@ -191,7 +241,7 @@ class Page:
             self.flows[-1].line(2 if tag in SPACED else 1)
 
     def text(self, raw: str) -> None:
-        if self.unseen or not raw:
+        if self.gone or not self.visible or not raw:
             return
         text = unescape(raw)
         if self.preformatted:
@@ -218,14 +268,15 @@ def visible_text(page: str) -> str:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.I).search(page, at)
             inside = page[at : end.start() if end else len(page)]
             if tag == "style":
-                out.hidden |= hidden_selectors(inside)
+                out.add_rules(inside)
             out.text(inside)
             at = end.end() if end else len(page)
             out.close()
     out.text(page[at:])
     while out.open:
         out.close()
-    return re.sub(r"[ \t]+\n", "\n", out.flows[0].text()).strip("\n")
+    *lines, last = out.flows[0].text().split("\n")
+    return "\n".join([*(line.rstrip(" \t") for line in lines), last]).strip("\n")
 
 
 def page_text(html: str | Column = "html") -> Column:

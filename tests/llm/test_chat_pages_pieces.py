@@ -1,6 +1,7 @@
 """Chat transcripts, page text and subword pieces on made-up input, and exact round trips."""
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -42,6 +43,30 @@ def test_page_layout():
         "A & B\n\nOne two three\nfour\n\nfive\n\n- a\n- b\n  1. c\n\nName       N\nlong name  5\n\nx\n  y\n\nend")
 
 
+def test_spanning_cells_keep_columns_in_line():
+    page = ("<table><tr><td colspan=2>both<td>c<tr><td>first<td>second<td>third<tr><td><td colspan=x>b<td>"
+            "<table><tr><td>in<td>ner</table><tr><td>" + "w" * 70 + "<td>after</table>")
+    assert visible_text(page).split("\n") == [
+        "both" + " " * 66 + "c", "first" + " " * 57 + "second  third", " " * 62 + "b       in ner", "w" * 70 + "  after"]
+
+
+def test_visible_parts_of_invisible_ones_are_shown():
+    page = """<style>.off{visibility:hidden} .on{visibility:visible}</style>a<div class=off>no<p class=on>b<b>c</b></p>no
+      <span style="visibility: visible">d</span><i style="display:none"><b class=on>no</b></i></div>e"""
+    assert visible_text(page) == "a\n\nbc\n\nd\ne"
+
+
+def test_time_and_output_grow_with_the_page():
+    long_cell = "<table><tr><td>" + "x" * 200_000 + "<td>y" + "<tr><td>a<td>b" * 20_000 + "</table>"
+    nested = "<table><tr><td>" * 5_000 + "words " * 20_000
+    unclosed = "<b><table><tr><td>" + "<i>" * 50_000 + "</b>" * 50_000
+    spaces = "<pre>" + (" " * 5_000 + "x\n") * 200 + " " * 300_000 + "y</pre>"
+    for page in (long_cell, nested, unclosed, spaces):
+        start = time.process_time()
+        assert len(visible_text(page)) < 6 * len(page)
+        assert time.process_time() - start < 10
+
+
 @pytest.mark.parametrize("page", ["", "<", "<a", "</p></b>", "<div>" * 50_000 + "x", '<a "' * 20_000, "<p" * 50_000, "<table><td>x",
                                   "<!-- open", "<script>open", "<style>" * 10_000, "</td>" * 10_000, "&#0;&bogus;"])
 def test_broken_pages_never_fail(page):
@@ -51,6 +76,7 @@ def test_broken_pages_never_fail(page):
 def test_null_pages_stay_null(spark):
     pages = spark.createDataFrame([("<p>x",), (None,)], "html string")
     assert [r.t for r in pages.select(page_text().alias("t")).collect()] == ["x", None]
+    assert pages.limit(0).select(page_text()).count() == 0
 
 
 TEXTS = ["", " ", "hello world", "  two  spaces\n\nand lines ", "x▁y 😀 wörld\t\x00", "日本語 テキスト", "a" * 5000, "$$$### !!"]
