@@ -1,7 +1,8 @@
 """Benchmark questions inside training texts, found even when their numbers and names were changed.
 
-Texts are first brought to a template: numbers, units after numbers, and names inside a sentence
-become typed placeholders; case and punctuation go. Windows of template words are then matched by
+Texts are first brought to a template: numbers, units after numbers, and names become typed
+placeholders; case and punctuation go. Every capitalised word counts as a name, since a name may also
+begin a sentence; another first word of a sentence then simply stands for itself. Windows of template words are then matched by
 hash between texts and benchmark items. For every stretch of a text that follows an item, the
 filled-in values must agree: a value of the item always stands for the same value in the text, and
 different ones for different ones. Matches by chance on common templates fail that check.
@@ -29,9 +30,9 @@ WINDOW = 5
 UNITS = ("km cm mm m kg g mg l ml mi ft in lb lbs oz mph kmh kwh kw w v hz ghz mb gb tb percent degrees dollars euros cents "
          "pounds meters metres kilometers kilometres miles feet inches grams kilograms liters litres gallons seconds minutes "
          "hours days weeks months years")
-#: A number with its unit, or a name inside a sentence. The first character comes before the look at
+#: A number with its unit, or a capitalised word. The first character comes before the look at
 #: what precedes it, so that the search skips quickly to digits and capitals.
-SLOT = re.compile(r"(?P<value>[0-9A-ZÀ-Þ](?:(?<=[0-9])(?<![^\W_].)[0-9]*(?:[.,][0-9]+)*|(?<=[a-zß-ÿ,;] [A-ZÀ-Þ])[a-zß-ÿ]+))(?![^\W_])"
+SLOT = re.compile(r"(?P<value>[0-9A-ZÀ-Þ](?<![^\W_].)(?:(?<=[0-9])[0-9]*(?:[.,][0-9]+)*|(?<=[A-ZÀ-Þ])[a-zß-ÿ]+))(?![^\W_])"
                   rf"(?:(?<=[0-9])\s?(?P<unit>{'|'.join(UNITS.split())}|%|°|\$|€)(?![^\W_]))?")
 WORD = re.compile(r"[^\W_]+|[\x01-\x03]")
 PLACEHOLDERS = {"number": "\x01", "unit": "\x02", "name": "\x03"}

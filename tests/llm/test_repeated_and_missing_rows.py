@@ -43,6 +43,16 @@ def test_numbers_may_become_equal_but_names_may_not(spark):
     assert {r.doc_id: r.changed for r in found.filter(F.col("item_id") == 9).collect()} == {1: False, 2: True, 3: True}
 
 
+def test_names_may_change_at_the_start_of_a_sentence(spark):
+    item = "Peter has 5 apples. Peter gives 3 apples to Mary. How many apples does Peter have now?"
+    other = item.replace("Peter", "Anna").replace("5", "7")
+    mixed = "Anna has 7 apples. Peter gives 3 apples to Mary. How many apples does Carl have now?"
+    docs = spark.createDataFrame([(1, f"Well, try this one. {other} Write it down."), (2, mixed), (3, "How many apples does she have?")],
+                                 "doc_id long, text string")
+    found = benchmark_copies(docs, spark.createDataFrame([(9, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.changed) for r in found] == [(1, True)]
+
+
 def test_pieces_of_a_row_do_not_depend_on_its_batch():
     model = PieceModel.load(default_model())
     rng = np.random.default_rng(4)
