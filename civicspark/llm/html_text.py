@@ -36,7 +36,6 @@ ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s
 GONE_STYLE = re.compile(r"display\s*:\s*none", re.I)
 SEEN_STYLE = re.compile(r"visibility\s*:\s*(?:(visible)|hidden|collapse)", re.I)
 SPAN = re.compile(r"\s*([0-9]{1,9})")
-STYLE_RULE = re.compile(r"([^{}]++)\{([^{}]*+)\}")
 WHITE = re.compile(r"[ \t\n\r\f]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -146,7 +145,9 @@ class Page:
 
     def add_rules(self, sheet: str) -> None:
         """Take over what a style sheet says of plain tags, classes and ids."""
-        for selectors, rule in STYLE_RULE.findall(sheet):
+        for block in sheet.split("}")[:-1]:
+            before, _, rule = block.rpartition("{")
+            selectors = before.rpartition("{")[2]
             gone, seen = bool(GONE_STYLE.search(rule)), made_visible(rule)
             if gone or seen is not None:
                 plain = {s.strip().lower() for s in selectors.split(",") if re.fullmatch(r"\s*[.#]?[\w-]+\s*", s)}

@@ -51,7 +51,7 @@ def test_spanning_cells_keep_columns_in_line():
 
 
 def test_visible_parts_of_invisible_ones_are_shown():
-    page = """<style>.off{visibility:hidden} .on{visibility:visible}</style>a<div class=off>no<p class=on>b<b>c</b></p>no
+    page = """<style>@media screen{.off{visibility:hidden}} .on{visibility:visible}</style>a<div class=off>no<p class=on>b<b>c</b></p>no
       <span style="visibility: visible">d</span><i style="display:none"><b class=on>no</b></i></div>e"""
     assert visible_text(page) == "a\n\nbc\n\nd\ne"
 
@@ -61,7 +61,7 @@ def test_time_and_output_grow_with_the_page():
     nested = "<table><tr><td>" * 5_000 + "words " * 20_000
     unclosed = "<b><table><tr><td>" + "<i>" * 50_000 + "</b>" * 50_000
     spaces = "<pre>" + (" " * 5_000 + "x\n") * 200 + " " * 300_000 + "y</pre>"
-    for page in (long_cell, nested, unclosed, spaces):
+    for page in (long_cell, nested, unclosed, spaces, "<style>" * 100_000, "<style>" + "a{" * 200_000):
         start = time.process_time()
         assert len(visible_text(page)) < 6 * len(page)
         assert time.process_time() - start < 10
