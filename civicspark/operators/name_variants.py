@@ -81,7 +81,8 @@ def misspelt_pairs(keys: DataFrame) -> DataFrame:
     people = _known_birth(keys).select(*shared, F.col("last_name_clean").alias("last"), "voter_id", "county_fips")
     forms = people.select(*shared, "last").distinct().select(
         *shared, "last", F.explode(F.transform(shortened(F.col("last")), lambda form: F.xxhash64(form))).alias("form"))
-    met = forms.withColumnRenamed("last", "last_1").join(forms.withColumnRenamed("last", "last_2"), [*shared, "form"]).filter(
+    # Spark sizes the forms by the few bytes of the names before them, and would broadcast what outgrows the driver
+    met = forms.withColumnRenamed("last", "last_1").join(forms.withColumnRenamed("last", "last_2").hint("merge"), [*shared, "form"]).filter(
         F.col("last_1") < F.col("last_2")).select(*shared, "last_1", "last_2").distinct().filter(
         one_error_apart(F.col("last_1"), F.col("last_2")))
     first, second = (people.toDF(*shared, f"last_{i}", f"voter_{i}", f"county_{i}") for i in (1, 2))

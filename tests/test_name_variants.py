@@ -58,6 +58,14 @@ def test_misspelt_names_equal_a_plain_search(spark):
     assert len(found) == len(set(found)) and set(found) == want
 
 
+def test_shortened_names_are_never_broadcast(spark):
+    born = datetime.date(1980, 1, 2)
+    found = ops.misspelt_pairs(match_keys(_voters(spark, [("ABC", "Kim", "01001", born), ("AC", "Kim", "02001", born)])))
+    assert [(r.voter_id_a, r.voter_id_b) for r in found.collect()] == [(1, 2)]
+    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line and "form#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_misspelt_names_of_the_voter_file(spark, sf01):
     found = linkage.misspelt_registrations(spark, sf01)
     assert found.filter((F.col("voter_id_a") >= F.col("voter_id_b")) | (F.col("last_name_a") == F.col("last_name_b"))).count() == 0
