@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from civicspark.llm import jobs
 from civicspark.llm.language_model import AttentionModel
-from civicspark.llm.text_probability import Subwords, default_ranks, text_probabilities
+from civicspark.llm.text_probability import Subwords, default_ranks, learning_rounds, text_probabilities
 
 
 @pytest.fixture
@@ -61,6 +61,27 @@ def test_slopes_agree_with_small_steps(model):
         assert slopes[name][at] == pytest.approx((losses[0] - losses[1]) / 2e-5, rel=1e-3), name
 
 
+def test_training_uses_every_window(model, monkeypatch):
+    used, slopes = [], model.gradients
+
+    def noted(seen, scored):
+        used.extend(scored[:, 0])
+        return slopes(seen, scored)
+
+    monkeypatch.setattr(model, "gradients", noted)
+    seen, scored, _ = model.windows(np.arange(24 * 50 - 1), np.array([0, 24 * 50 - 1]))
+    model.train(seen, scored, steps=5, batch=10)
+    assert sorted(used) == sorted(scored[:, 0]) and len(used) == 50
+
+
+def test_every_text_is_learnt_from_once(spark):
+    # made-up texts, far more than one task takes, with a null and a repeated row
+    rows = [(i, f"text {i}") for i in range(2000)] + [(5, "text 5"), (7, None)]
+    rounds = learning_rounds(spark.createDataFrame(rows, "doc_id long, text string"), tokens=24 * 2000, windows=50)
+    assert [tasks for _, tasks in rounds] == [1, 3, 12, 24]
+    assert Counter(r.text for part, _ in rounds for r in part.collect()) == Counter(text for _, text in rows)
+
+
 def test_long_words_are_cut_in_parts():
     coder = Subwords(default_ranks())
     ids, starts = coder.sequences([[b"a" * 100_000], [], ["é".encode()]])
