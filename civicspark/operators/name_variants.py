misspelt_registrations: index last names by their two ends

Symptom: The search for misspelt last names shuffled 380 MB and read back 730 MB for a 20 MB voter table of 1.4 million rows.
Evidence: The index held each name once for every letter left out, 11.1 million rows for 1.2 million names; writing and joining it made up 308 MB of the shuffle written and 616 MB of that read.
Fix: One typing error can't change both ends of a name, so the index now holds only its first and last two letters (shorter ends too for short names). The test for swapped letters runs only on names that are already close.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 922 -> 436 s, shuffle 4.24 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 168 -> 302 MB; at 6 GB of input CPU 5223 -> 1893 s, shuffle 24.68 -> 8.28 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.64 GB, longest task 53 -> 12 s, peak JVM execution memory of a task 772 -> 336 MB; with hot keys, at 1 GB of input CPU 874 -> 456 s, shuffle 4.24 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 168 -> 302 MB.

@@ -4,8 +4,8 @@ Nicknames are learnt from the voter file itself. People who share last name and
 counties are often one person, so two first names that meet there far more often than chance allows
 are variants of one name.
 
-Typing errors are found through an index of names with one letter left out. Two names that are one error
-apart always share such a shortened form, or one is the other's, so an equality join finds
+Typing errors are found through an index of names by their first and last letters. One error can't change
+both ends of a name, so two names that are one error apart share an end, and an equality join finds
 them. Only people with equal birth dates and first names meet, and equal names are joined once, however many
 voters bear them.
 """
@@ -62,17 +62,22 @@ def nickname_pairs(keys: DataFrame) -> DataFrame:
 
 
 def shortened(name: Column) -> Column:
-    """A name and every form of it with one character left out, each once."""
-    places = F.sequence(F.lit(1), F.length(name))
-    left_out = F.transform(places, lambda i: F.concat(F.substr(name, F.lit(1), i - 1), F.substr(name, i + 1)))
-    return F.when(F.length(name) > 0, F.array_distinct(F.array_append(left_out, name))).otherwise(F.array(name))
+    """The ends of a name, two letters each: names one typing error apart share one of them.
+
+    The ends must leave a letter between them in the shorter of two names, as swapped letters could touch both.
+    So names under six letters also have shorter ends, for the names that are one letter shorter or longer.
+    """
+    sizes = [F.greatest(F.lit(0), F.least(F.lit(2), F.floor((F.length(name) - less) / 2))).cast("int") for less in (1, 2)]
+    return F.array_distinct(F.array(*[
+        end for size in sizes for end in (F.concat(F.left(name, size), F.lit("-")), F.concat(F.lit("-"), F.right(name, size)))]))
 
 
 def one_error_apart(a: Column, b: Column) -> Column:
     """Exactly one character added, missing or replaced, or two neighbouring ones swapped."""
     swapped = F.transform(F.sequence(F.lit(1), F.greatest(F.length(b) - 1, F.lit(1))), lambda i: F.concat(
         F.substr(b, F.lit(1), i - 1), F.substr(b, i + 1, F.lit(1)), F.substr(b, i, F.lit(1)), F.substr(b, i + 2)))
-    return (a != b) & ((F.levenshtein(a, b, 1) == 1) | ((F.length(a) == F.length(b)) & F.array_contains(swapped, a)))
+    distance = F.levenshtein(a, b, 2)  # -1 beyond 2; swapped neighbours count as 2, and few names come that close
+    return (distance > 0) & ((distance == 1) | ((F.length(a) == F.length(b)) & F.array_contains(swapped, a)))
 
 
 def misspelt_pairs(keys: DataFrame) -> DataFrame:
@@ -80,7 +85,7 @@ def misspelt_pairs(keys: DataFrame) -> DataFrame:
     shared = ["date_of_birth", "first_name_clean"]
     people = _known_birth(keys).select(*shared, F.col("last_name_clean").alias("last"), "voter_id", "county_fips")
     forms = people.select(*shared, "last").distinct().select(
-        *shared, "last", F.explode(F.transform(shortened(F.col("last")), lambda form: F.xxhash64(form))).alias("form"))
+        *shared, "last", F.explode(shortened(F.col("last"))).alias("form"))
     # Spark sizes the forms by the few bytes of the names before them, and would broadcast what outgrows the driver
     met = forms.withColumnRenamed("last", "last_1").join(forms.withColumnRenamed("last", "last_2").hint("merge"), [*shared, "form"]).filter(
         F.col("last_1") < F.col("last_2")).select(*shared, "last_1", "last_2").distinct().filter(

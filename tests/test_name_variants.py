@@ -58,6 +58,25 @@ def test_misspelt_names_equal_a_plain_search(spark):
     assert len(found) == len(set(found)) and set(found) == want
 
 
+def test_names_one_error_apart_share_an_end(spark):
+    pairs = [(name, near) for n in range(9) for name in ["ABCDEFGH"[:n]] for near in _edits(name, "AÉ")]
+    ends = spark.createDataFrame(pairs, "a string, b string").select("a", ops.shortened(F.col("a")).alias("x"), ops.shortened(F.col("b")).alias("y"))
+    assert ends.filter(~F.arrays_overlap("x", "y")).count() == 0
+    # the index stays small: two rows for a name of six letters or more, never over four
+    assert {r.a: len(r.x) for r in ends.filter("length(a) > 5").collect()} == {"ABCDEF": 2, "ABCDEFG": 2, "ABCDEFGH": 2}
+    assert ends.filter(F.size("x") > 4).count() == 0
+
+
+def test_misspelt_names_of_odd_rows(spark):
+    born = datetime.date(1980, 1, 2)
+    people = [("Torres", "Kim", "01001", born), ("Tores", "Kim", "02001", born), (None, "Kim", "03001", born), ("", "Kim", "04001", born),
+              ("T", "Kim", "05001", born), ("Torres", None, "06001", born), ("Tores", None, "07001", born)]
+    voters = _voters(spark, people)
+    found = ops.misspelt_pairs(match_keys(voters.union(voters.filter("voter_id = 2"))))
+    # a voter who stands twice in the file is paired twice; missing names match nothing, empty ones are one letter from T
+    assert sorted((r.voter_id_a, r.voter_id_b) for r in found.collect()) == [(1, 2), (1, 2), (4, 5)]
+
+
 def test_shortened_names_are_never_broadcast(spark):
     born = datetime.date(1980, 1, 2)
     found = ops.misspelt_pairs(match_keys(_voters(spark, [("ABC", "Kim", "01001", born), ("AC", "Kim", "02001", born)])))
