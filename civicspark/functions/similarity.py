fuzzy_pairs: build each name's trigrams once for most pairs

Symptom: The CPU time of fuzzy_pairs grew faster than the voter table; with 14 million voters 782 of 1083 CPU seconds went into comparing first names.
Evidence: The pairs with equal last name and birth date grow with the square of the table. For each, Spark built both trigram sets about three times, and padded the name again for every trigram.
Fix: The similarity first takes the common trigrams and needs the sets again only if there are any. A name is padded once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 816 -> 383 s, shuffle 2.10 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.24 GB, longest task 41 -> 11 s, peak JVM execution memory of a task 369 -> 273 MB; at 6 GB of input CPU 13545 -> 3267 s, shuffle 12.34 -> 6.61 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 1.45 GB, longest task 427 -> 148 s, peak JVM execution memory of a task 336 -> 369 MB; with hot keys, at 1 GB of input CPU 905 -> 443 s, shuffle 2.10 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.24 GB, longest task 44 -> 12 s, peak JVM execution memory of a task 369 -> 273 MB.

@@ -14,17 +14,17 @@ from pyspark.sql import functions as F
 def trigrams(c: Column) -> Column:
     """The distinct trigrams of a name (empty array for a name without letters or digits)."""
     words = F.regexp_extract_all(F.lower(c), F.lit(r"([\p{L}\p{N}]+)"), 1)
+    padded = F.transform(words, lambda w: F.concat(F.lit("  "), w, F.lit(" ")))
     grams = F.transform(
-        words,
-        lambda w: F.transform(
-            F.sequence(F.lit(1), F.length(w) + 1),
-            lambda i: F.substr(F.concat(F.lit("  "), w, F.lit(" ")), i, F.lit(3)),
-        ),
-    )
+        padded, lambda w: F.transform(F.sequence(F.lit(1), F.length(w) - 2), lambda i: F.substr(w, i, F.lit(3))))
     return F.array_distinct(F.flatten(grams))
 
 
 def trigram_similarity(a: Column, b: Column) -> Column:
-    """Jaccard similarity of two trigram arrays from ``trigrams``; 0 when both are empty."""
-    union = F.size(F.array_union(a, b))
-    return F.when(union > 0, F.size(F.array_intersect(a, b)) / union).otherwise(F.lit(0.0))
+    """Jaccard similarity of two trigram arrays from ``trigrams``; 0 when both are empty.
+
+    Spark builds the arrays anew wherever they are named, so pairs without a common trigram (most of them)
+    need each array only once.
+    """
+    shared = F.size(F.array_intersect(a, b))
+    return F.when(shared > 0, shared / (F.size(a) + F.size(b) - shared)).otherwise(F.lit(0.0))

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +69,26 @@ def test_trigram_similarity(spark, a, b, expected):
         assert 0 < got < 1
 
 
+def test_trigram_similarity_of_odd_names(spark):
+    def plain(name):
+        words = re.findall(r"[^\W_]+", name.lower())
+        return {f"  {w} "[i:i + 3] for w in words for i in range(len(w) + 1)}
+
+    names = ["", " ", "-", "A", "a b", "ANN MARY", "Mary-Ann", "ANANAN", "ANAN", "ŁUKASZ", "LUKASZ", "𝒜BC", "X 𝒜", "O'BRIEN", "4TH"]
+    df = spark.createDataFrame([(a, b) for a in [*names, None] for b in [*names, None]], "a string, b string")
+    similarity = trigram_similarity(trigrams(F.col("a")), trigrams(F.col("b")))
+    for r in df.select("a", "b", similarity.alias("s")).collect():
+        x, y = (plain(n or "") for n in (r.a, r.b))
+        assert r.s == (len(x & y) / len(x | y) if x & y else 0.0), r
+
+
+def test_pairs_without_a_common_trigram_need_each_set_once(spark):
+    similarity = trigram_similarity(F.col("a"), F.col("b"))
+    plan = spark.createDataFrame([], "a array<string>, b array<string>").filter(similarity > 0.5)
+    condition = plan._jdf.queryExecution().optimizedPlan().toString().split("THEN")[0].split("WHEN")[1]
+    assert "array_intersect" in condition and condition.count("a#") == condition.count("b#") == 1
+
+
 def test_chunked_blocks_keep_every_pair(spark):
     from civicspark.operators import linkage as ops
 
