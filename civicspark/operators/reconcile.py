@@ -23,8 +23,9 @@ def _comparable(voters: DataFrame) -> DataFrame:
     forms["precinct_id"] = F.regexp_replace(forms["precinct_id"], "^0+(?=.)", "")
     rows = voters.filter(F.col("voter_id").isNotNull()).select(
         F.col("voter_id").cast("string").alias("voter_id"), *[form.alias(c) for c, form in forms.items()])
-    fields = F.struct(*COMPARED)
-    return rows.groupBy("voter_id").agg(F.max_by(fields, F.struct("registration_date", fields)).alias("fields"))
+    # the date comes first, so the largest row is the latest; the fields then travel once, not again as their own order
+    latest_first = ["registration_date", *[c for c in COMPARED if c != "registration_date"]]
+    return rows.groupBy("voter_id").agg(F.max(F.struct(*latest_first)).alias("fields"))
 
 
 def reconcile(export: DataFrame, standing: DataFrame) -> DataFrame:

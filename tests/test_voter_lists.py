@@ -48,6 +48,23 @@ def test_export_comparison(spark, sf01):
     assert assert_matches(cleaning.reconcile_voter_export(spark, sf01), cleaning.RECONCILE_VOTER_EXPORT_SQL, sf01) > 0
 
 
+def test_export_comparison_takes_the_latest_of_repeated_ids(spark):
+    columns = "voter_id string, county_fips string, first_name string, last_name string, precinct_id string, registration_date date, registration_status string"
+
+    def row(voter, last, day):
+        return (voter, "01001", "Ana", last, "12", day, "ACTIVE")
+
+    early, late = date(2010, 1, 1), date(2020, 1, 1)
+    # 1: the later row counts; 2: a row with a date before one without; 3: of equal dates the name last in order; 4: rows without dates
+    standing = [row("1", "New", late), row("1", "Old", early), row("2", "Zed", None), row("2", "Lee", early),
+                row("3", "Abel", late), row("3", "Zed", late), row("4", None, None), row("4", "Lee", None), row(None, "Lee", late)]
+    export = [row("1", "New", late), row("2", "Lee", early), row("3", "Abel", late), row("4", "Roy", early)]
+    found = reconcile(spark.createDataFrame(export, columns), spark.createDataFrame(standing, columns))
+    assert {r[0]: (r[1], r[2]) for r in found.collect()} == {"3": ("CHANGED", ["last_name"]), "4": ("CHANGED", ["last_name"])}
+    # each field goes through the shuffle once, not a second time to order the rows of an id
+    assert "max_by" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_model_table(spark):
     census = spark.createDataFrame([(1, 10.0, 20.0, 30.0, 50000.0), (2, None, None, None, -666666666.0)],
                                    "precinct_id long, pct_black_non_hisp double, pct_hispanic double, pct_college_plus double, median_household_income double")
