fuzzy_pairs: leave lone voters out before the pair join

Symptom: fuzzy_pairs shuffled 208 MB for a 20 MB voter table, and its CPU time still grew faster than the table.
Evidence: Voters went through the shuffle four times, twice for each side of the join, though most share last name and birth date with nobody. Spark also tested the similarity of first names before county and id order, so for each pair twice.
Fix: Groups without two voters leave before the join. Both sides have the same columns, so Spark shuffles the voters once for both. Similarity is worked out only for pairs in two counties and in id order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 816 -> 383 s, shuffle 2.10 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.24 GB, longest task 41 -> 11 s, peak JVM execution memory of a task 369 -> 273 MB; at 6 GB of input CPU 13545 -> 3267 s, shuffle 12.34 -> 6.61 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 1.45 GB, longest task 427 -> 148 s, peak JVM execution memory of a task 336 -> 369 MB; with hot keys, at 1 GB of input CPU 905 -> 443 s, shuffle 2.10 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.24 GB, longest task 44 -> 12 s, peak JVM execution memory of a task 369 -> 273 MB.

@@ -50,38 +50,37 @@ def match_keys(voters: DataFrame, statuses=("ACTIVE", "INACTIVE")) -> DataFrame:
 CHUNK_ROWS = 4_000
 
 
-def _side(keys: DataFrame, s: str, cols: list[str]) -> DataFrame:
-    return keys.select(*[F.col(c).alias(f"{c}_{s}") for c in cols], F.col("last_name_clean").alias("_last"), "_form", "_date")
-
-
 def _pairs(keys: DataFrame, forms: dict[str, str], cols: list[str], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Pairs with equal last names whose dates agree; counties differ; id a < id b.
 
-    ``forms`` maps a match type to the date column of b that is compared with a's birth date; each
-    pair carries its ``match_type``. All forms share one join. A block holds the rows of one last name
-    and date. Its sides are counted and cut into as many chunks as their size needs, and each chunk of
-    a meets each chunk of b in a group of its own. No pair is lost, and a common name with a placeholder
-    date is spread over many tasks.
+    ``forms`` maps a match type to the date column of b (another one for each type) that is compared with
+    a's birth date; each pair carries its ``match_type``. All forms share one join. A block holds the rows of
+    one last name and date. Blocks without two voters, the most by far, leave first. In the others both sides are
+    cut into as many chunks as their size needs, and each chunk of a meets each chunk of b in a group of its own.
+    No pair is lost, and a common name with a placeholder date is spread over many tasks.
     """
-    dates = [F.struct(F.lit("").alias("form"), F.col("date_of_birth").alias("date"))]
-    dates += [F.struct(F.lit(form).alias("form"), F.col(column).alias("date")) for form, column in forms.items()]
-    dated = keys.withColumn("_dates", F.explode(F.array(*dates))).withColumns(
-        {"_form": F.col("_dates.form"), "_date": F.col("_dates.date")}).filter("_date IS NOT NULL")
-    sizes = dated.groupBy(F.col("last_name_clean").alias("_last"), "_date").agg(
-        F.ceil(F.count_if(F.col("_form") == "") / chunk_rows).cast("int").alias("_a_chunks"),
-        F.ceil(F.count_if(F.col("_form") != "") / chunk_rows).cast("int").alias("_b_chunks"),
-    ).filter("_a_chunks > 0 AND _b_chunks > 0")
-
-    def chunked(rows: DataFrame, s: str, other: str) -> DataFrame:
-        own = F.pmod(F.xxhash64(f"voter_id_{s}"), F.col(f"_{s}_chunks")).cast("int")
-        return rows.join(sizes, ["_last", "_date"]).withColumns(
-            {f"_{s}": own, f"_{other}": F.explode(F.sequence(F.lit(0), F.col(f"_{other}_chunks") - 1))}
-        ).drop("_a_chunks", "_b_chunks")
-
-    a = chunked(_side(dated.filter("_form = ''"), "a", cols + ["date_of_birth"]).drop("_form"), "a", "b")
-    b = chunked(_side(dated.filter("_form != ''"), "b", cols + ["date_of_birth"]), "b", "a")
-    met = a.join(b.withColumnRenamed("_form", "match_type"), ["_last", "_date", "_a", "_b"])
-    return met.filter("county_fips_a != county_fips_b AND voter_id_a < voter_id_b").drop("_last", "_date", "_a", "_b")
+    block = ["last_name_clean", "_date"]
+    of_a, of_b = F.col("_column") == "date_of_birth", F.col("_column").isin(list(forms.values()))
+    dates = [F.struct(F.lit(c).alias("_column"), F.col(c).alias("_date")) for c in dict.fromkeys(["date_of_birth", *forms.values()])]
+    dated = keys.select("*", F.inline(F.array(*dates))).filter("_date IS NOT NULL")
+    sizes = dated.groupBy(*block).agg(
+        F.ceil(F.count("*") / chunk_rows).cast("int").alias("_chunks"),
+        F.min(F.when(of_a, F.col("voter_id"))).alias("_lowest_a"), F.max(F.when(of_b, F.col("voter_id"))).alias("_highest_b"),
+    ).filter("_lowest_a < _highest_b").drop("_lowest_a", "_highest_b")
+
+    def chunked(rows: DataFrame, s: str, other: str, *more: Column) -> DataFrame:
+        own = F.pmod(F.xxhash64("voter_id"), F.col("_chunks")).cast("int")
+        return rows.join(sizes, block).select(
+            *block, own.alias(f"_{s}"), F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)).alias(f"_{other}"),
+            *[F.col(c).alias(f"{c}_{s}") for c in dict.fromkeys([*cols, "date_of_birth"]) if c not in block], *more)
+
+    match_type = F.coalesce(*[F.when(F.col("_column") == column, F.lit(form)) for form, column in forms.items()])
+    # a's birth date is the date of the block, so both sides send the same columns and Spark can shuffle them once
+    a = chunked(dated.filter(of_a), "a", "b").drop("date_of_birth_a")
+    b = chunked(dated.filter(of_b), "b", "a", match_type.alias("match_type"))
+    met = a.join(b, [*block, "_a", "_b"]).filter("county_fips_a != county_fips_b AND voter_id_a < voter_id_b")
+    return met.withColumns({"last_name_clean_a": F.col("last_name_clean"), "last_name_clean_b": F.col("last_name_clean"),
+                            "date_of_birth_a": F.col("_date")}).drop(*block, "_a", "_b")
 
 
 _BASE = ["voter_id", "county_fips", "last_name_clean"]
@@ -110,9 +109,11 @@ def fuzzy_pairs(keys: DataFrame, threshold: float = 0.5) -> DataFrame:
     first-name test), which are far fewer than the voters.
     """
     p = _pairs(keys, {EXACT: "date_of_birth"}, _BASE + ["first_name_clean"])
+    # Spark may test the similarity before the join's own conditions, so it is worked out only where those hold
+    counts = (F.col("voter_id_a") < F.col("voter_id_b")) & (F.col("county_fips_a") != F.col("county_fips_b"))
     p = p.filter(F.col("first_name_clean_a") != F.col("first_name_clean_b")).withColumn(
         "similarity",
-        trigram_similarity(trigrams(F.col("first_name_clean_a")), trigrams(F.col("first_name_clean_b"))),
+        F.when(counts, trigram_similarity(trigrams(F.col("first_name_clean_a")), trigrams(F.col("first_name_clean_b")))),
     )
     return p.filter(F.col("similarity") > threshold).select(
         "voter_id_a", "voter_id_b", F.col("first_name_clean_a").alias("first_name_a"),

@@ -111,6 +111,18 @@ def test_chunked_blocks_keep_every_pair(spark):
     assert (100, 101) in got and len(got) == want + 1
 
 
+def test_voters_are_shuffled_once_for_both_sides(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = linkage.fuzzy_pairs(spark, sf001)
+        found.collect()
+        # the voters and the block sizes
+        assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("ReusedExchange") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_largest_blocks(spark, sf001):
     people = [p for p in _people(linkage.match_keys(spark, sf001)) if p["date_of_birth"]]
     sizes = {}
